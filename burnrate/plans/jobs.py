@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burnrate.operators import budgets as bud
 from burnrate.operators import metrics as met
+from burnrate.operators import views
+from burnrate.operators import workloads as wl
+from burnrate.session import work_dir
+from burnrate.sources import workload_store as ws
 from burnrate.sources.tables import read_ledger_table, read_table
 
 REPORT_AS_OF = "2026-05-10"
@@ -124,3 +128,96 @@ def budget_alerts(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_O
 def report_lines(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Workbook figures per provider as a long table."""
     return met.report_lines(_metrics(spark, tables_dir, as_of))
+
+
+# --- workload cost store and report -------------------------------------------
+
+def _workload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, _ = ws.load_workload_rows(read_table(spark, tables_dir, "workload_store_lines"))
+    return rows
+
+
+def workload_jsonl_io(spark: SparkSession, tables_dir: str, strict: bool = False,
+                      out_dir: str | None = None) -> DataFrame:
+    """Load the store, quarantine invalid lines and write it back per view, sorted and rounded."""
+    rows, quarantine = ws.load_workload_rows(read_table(spark, tables_dir, "workload_store_lines"), strict=strict)
+    out = out_dir or work_dir(spark, "workload-store")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    ws.write_workload_store(rows, f"{out}/store")
+    return rows
+
+
+def compact_workload_rows(spark: SparkSession, tables_dir: str, n: int = wl.COMPACT_ITEMS_PER_DAY) -> DataFrame:
+    """Stored rows summed per day, group and item, top n kept and the rest folded."""
+    return wl.compact_workload_rows(_workload_rows(spark, tables_dir), n)
+
+
+def workload_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and gross per workload group, ranked within each view."""
+    return wl.workload_group_totals(_workload_rows(spark, tables_dir))
+
+
+def cost_per_active_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active days and cost per active day per workload group."""
+    return wl.cost_per_active_day(_workload_rows(spark, tables_dir))
+
+
+def top_items_with_other(spark: SparkSession, tables_dir: str, n: int = wl.REPORT_TOP_ITEMS) -> DataFrame:
+    """Top items per group and per view with the remainder as Other."""
+    return wl.top_items_with_other(_workload_rows(spark, tables_dir), n)
+
+
+def workload_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cost per group and per view, zero days left out."""
+    return wl.workload_daily_series(_workload_rows(spark, tables_dir))
+
+
+def workload_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net and gross per view and calendar month."""
+    return wl.workload_monthly(_workload_rows(spark, tables_dir))
+
+
+def workload_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net and gross per view with date range, plus the overall row."""
+    return wl.workload_totals(_workload_rows(spark, tables_dir))
+
+
+def discount_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month x view grid of net, gross and saving for the latest 12 months, plus totals."""
+    return wl.discount_savings(wl.workload_monthly(_workload_rows(spark, tables_dir)))
+
+
+def workload_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload cost across views without the overlapping project view."""
+    return wl.workload_headline(wl.workload_totals(_workload_rows(spark, tables_dir)))
+
+
+def resource_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each positive top item in its scope's positive cost."""
+    return wl.resource_shares(wl.top_items_with_other(_workload_rows(spark, tables_dir)))
+
+
+def series_averages(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Mean and count of the points of each weekly spend and daily workload series."""
+    ledger = _ledger(spark, tables_dir)
+    return views.series_averages(met.weekly_series(ledger, as_of), met.amortized_weekly_series(ledger, as_of),
+                                 wl.workload_daily_series(_workload_rows(spark, tables_dir)))
+
+
+# --- dashboard views -----------------------------------------------------------
+
+def top_spenders(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, metric: str = "ytd") -> DataFrame:
+    """Top eight services by YTD (or month) per provider, the rest folded."""
+    return views.top_spenders(_ledger(spark, tables_dir), as_of, metric)
+
+
+def budget_status(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Spent / at-risk / no-burn / partial-month flags per budgeted provider."""
+    return views.budget_status(_metrics(spark, tables_dir, as_of))
+
+
+def budget_trajectory(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Monthly running spend against budget per provider."""
+    ledger = _ledger(spark, tables_dir)
+    return views.budget_trajectory(met.monthly_forecast_series(ledger, as_of),
+                                   met.provider_metrics(ledger, _budgets(spark, tables_dir), as_of))
