@@ -60,12 +60,12 @@ def rounds_to_zero(col: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), ts))
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), ts))
 
 
 def local_date(ts: Column, zone: str) -> Column:
     """Calendar date of an instant in a named time zone."""
-    return F.to_date(F.convert_timezone(F.lit(zone), ts))
+    return F.to_date(F.convert_timezone(None, F.lit(zone), ts))
 
 
 def utc_midnight(d: Column) -> Column:

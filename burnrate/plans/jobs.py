@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from burnrate.operators import aws_items as aws
 from burnrate.operators import budgets as bud
+from burnrate.operators import gcp_export as gcp
 from burnrate.operators import metrics as met
 from burnrate.operators import views
 from burnrate.operators import workloads as wl
@@ -221,3 +223,121 @@ def budget_trajectory(spark: SparkSession, tables_dir: str, as_of: str = REPORT_
     ledger = _ledger(spark, tables_dir)
     return views.budget_trajectory(met.monthly_forecast_series(ledger, as_of),
                                    met.provider_metrics(ledger, _budgets(spark, tables_dir), as_of))
+
+
+# --- GCP billing export ----------------------------------------------------------
+
+def _gcp_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "gcp_billing_export")
+
+
+_EXPORT_ROW_COLUMNS = ["usage_start_time", "project_id", "service", "sku", "cost_type", "cost"]
+
+
+def _export_rows(df: DataFrame) -> DataFrame:
+    return df.select("usage_start_time", df["project.id"].alias("project_id"),
+                     df["service.description"].alias("service"), df["sku.description"].alias("sku"),
+                     "cost_type", "cost")
+
+
+def filter_period(spark: SparkSession, tables_dir: str, period: str | None = "2026-03",
+                  start: str | None = None, end: str | None = None) -> DataFrame:
+    """Export rows whose Pacific usage day falls in a window or month."""
+    return _export_rows(gcp.filter_period(_gcp_export(spark, tables_dir), start, end, period))
+
+
+def net_of_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net cost of each export row after committed-use and savings credits."""
+    return gcp.net_of_credits(_gcp_export(spark, tables_dir))
+
+
+def filter_by_label(spark: SparkSession, tables_dir: str, key: str = "team", value: str | None = "infra",
+                    source: str = "labels") -> DataFrame:
+    """Export rows carrying a label key (and value)."""
+    return _export_rows(gcp.filter_by_label(_gcp_export(spark, tables_dir), key, value, source))
+
+
+def filter_by_project(spark: SparkSession, tables_dir: str, projects: list[str] | None = None,
+                      like: str | None = "%scale%") -> DataFrame:
+    """Export rows of listed projects and/or matching project ids."""
+    return _export_rows(gcp.filter_by_project(_gcp_export(spark, tables_dir), projects, like))
+
+
+def attribute_by_label(spark: SparkSession, tables_dir: str, key: str = "job") -> DataFrame:
+    """Each export row with a label's value as a grouping dimension."""
+    return gcp.attribute_by_label(_gcp_export(spark, tables_dir), key)
+
+
+def gcp_breakdown(spark: SparkSession, tables_dir: str, group_by: tuple[str, ...] = ("project", "job"),
+                  **filters) -> DataFrame:
+    """Net and gross per Pacific day and chosen keys."""
+    return gcp.gcp_breakdown(_gcp_export(spark, tables_dir), group_by, **filters)
+
+
+def gcp_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows of GCP net spend per Pacific day and service."""
+    return gcp.gcp_daily_spend(_gcp_export(spark, tables_dir))
+
+
+def list_label_keys(spark: SparkSession, tables_dir: str, source: str = "labels") -> DataFrame:
+    """Label keys in use with their gross cost and row count, top 500."""
+    return gcp.list_label_keys(_gcp_export(spark, tables_dir), source)
+
+
+def list_label_values(spark: SparkSession, tables_dir: str, key: str = gcp.JOB_LABEL,
+                      source: str = "labels") -> DataFrame:
+    """Values of one label key with their gross cost and row count, top 500."""
+    return gcp.list_label_values(_gcp_export(spark, tables_dir), key, source)
+
+
+def workload_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload rows of scale and performance CI jobs (view gcp)."""
+    return gcp.workload_by_job(_gcp_export(spark, tables_dir))
+
+
+def workload_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload rows of the scale-test projects (view gcp-projects)."""
+    return gcp.workload_by_project(_gcp_export(spark, tables_dir))
+
+
+# --- AWS line items ----------------------------------------------------------------
+
+def _aws_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "aws_line_items")
+
+
+def filter_line_items(spark: SparkSession, tables_dir: str, include_refunds_credits: bool = False,
+                      tags: dict | None = None, dimensions: dict | None = None) -> DataFrame:
+    """Line items passing record-type, tag and dimension filters."""
+    if tags is None:
+        tags = {"team": ["infra", "release"]}
+    if dimensions is None:
+        dimensions = {"LINKED_ACCOUNT": ["730415926001", "730415926002"]}
+    rows = aws.filter_line_items(_aws_items(spark, tables_dir), include_refunds_credits, tags, dimensions)
+    return rows.select("line_item_id", "usage_start", "linked_account", "service", "record_type",
+                       aws.metric_value("UnblendedCost").alias("unblended"))
+
+
+def aws_breakdown(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAULT_METRIC,
+                  granularity: str = "DAILY", group_by: tuple[str, ...] = ("LINKED_ACCOUNT", "TAG:team"),
+                  include_refunds_credits: bool = False) -> DataFrame:
+    """One AWS metric per period and up to two keys."""
+    return aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits)
+
+
+def aws_daily_spend(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAULT_METRIC,
+                    include_refunds_credits: bool = False) -> DataFrame:
+    """Ledger rows of AWS spend per UTC day and service."""
+    return aws.aws_daily_spend(_aws_items(spark, tables_dir), metric, include_refunds_credits)
+
+
+def list_tag_values(spark: SparkSession, tables_dir: str, key: str | None = "team",
+                    search: str | None = None) -> DataFrame:
+    """Sorted distinct values of a tag (or the tag keys)."""
+    return aws.list_tag_values(_aws_items(spark, tables_dir), key, search)
+
+
+def workload_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload rows of the scale-test AWS accounts (view aws)."""
+    accounts = read_table(spark, tables_dir, "aws_accounts")
+    return aws.workload_by_account(_aws_items(spark, tables_dir), accounts, aws.scale_accounts(accounts))
