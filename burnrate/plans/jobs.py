@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burnrate.operators import aws_items as aws
 from burnrate.operators import budgets as bud
+from burnrate.operators import feeds
+from burnrate.operators import ledger as led
 from burnrate.operators import gcp_export as gcp
 from burnrate.operators import metrics as met
 from burnrate.operators import views
 from burnrate.operators import workloads as wl
+from burnrate.plans import ledger_table as lt
+from burnrate.plans import refresh as rf
 from burnrate.session import work_dir
 from burnrate.sources import workload_store as ws
 from burnrate.sources.tables import read_ledger_table, read_table
@@ -341,3 +345,155 @@ def workload_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workload rows of the scale-test AWS accounts (view aws)."""
     accounts = read_table(spark, tables_dir, "aws_accounts")
     return aws.workload_by_account(_aws_items(spark, tables_dir), accounts, aws.scale_accounts(accounts))
+
+
+# --- provider feeds -------------------------------------------------------------------
+
+def _gcp_feed(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return gcp.gcp_daily_spend(_gcp_export(spark, tables_dir), start, end)
+
+
+def _aws_feed(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return aws.aws_daily_spend(_aws_items(spark, tables_dir), start=start, end=end)
+
+
+def _do_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.digitalocean_monthly_spend(read_table(spark, tables_dir, "do_invoices"),
+                                            read_table(spark, tables_dir, "do_invoice_summaries"))
+
+
+def _ibm_feed(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return feeds.ibm_monthly_spend(read_table(spark, tables_dir, "ibm_usage_reports"), start, end)
+
+
+def _fastly_feed(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return feeds.fastly_daily_usage(read_table(spark, tables_dir, "fastly_stats"), start, end)
+
+
+def flatten_aws_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed cost-query responses as one row per period and group."""
+    return feeds.flatten_aws_results(read_table(spark, tables_dir, "aws_cost_responses"))
+
+
+def invoice_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice summary's gross split by product, overages and remainder."""
+    return feeds.invoice_product_lines(read_table(spark, tables_dir, "do_invoice_summaries"))
+
+
+def digitalocean_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DigitalOcean invoices as monthly ledger rows."""
+    return _do_feed(spark, tables_dir)
+
+
+def ibm_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IBM billable cost per month and resource."""
+    return _ibm_feed(spark, tables_dir)
+
+
+def fastly_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily CDN bandwidth in GB."""
+    return _fastly_feed(spark, tables_dir)
+
+
+# --- ledger merges and refreshes ---------------------------------------------------------
+
+def upsert_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with daily CDN usage upserted (every stored copy of a key replaced)."""
+    return led.upsert_spend(_ledger(spark, tables_dir), _fastly_feed(spark, tables_dir))
+
+
+def replace_spend_range(spark: SparkSession, tables_dir: str, provider: str = "gcp",
+                        start: str = "2026-04-01", end: str = "2026-07-01") -> DataFrame:
+    """The ledger with one provider's window replaced by freshly computed rows."""
+    return led.replace_spend_range(_ledger(spark, tables_dir), _gcp_feed(spark, tables_dir, start, end),
+                                   provider, start, end)
+
+
+def covering_month_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-month window covering the DigitalOcean monthly rows."""
+    return led.covering_month_range(_do_feed(spark, tables_dir))
+
+
+def _ledger_table(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """A ledger table initialised from the stored ledger snapshot."""
+    path = f"{work}/ledger"
+    lt.write_ledger(_ledger(spark, tables_dir), path)
+    return path
+
+
+def _count_row(spark: SparkSession, **counts: int) -> DataFrame:
+    names = list(counts)
+    return spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names))
+
+
+def gcp_spend_refresh(spark: SparkSession, tables_dir: str, start: str = "2026-04-01",
+                      end: str = "2026-07-01") -> DataFrame:
+    """Refresh the GCP window of the ledger table; report removed, added, rows after."""
+    work = work_dir(spark, "gcp-refresh")
+    path = _ledger_table(spark, tables_dir, work)
+    c = rf.replace_window(spark, path, _gcp_feed(spark, tables_dir, start, end), ["gcp"], start, end, work)
+    return _count_row(spark, removed=c["removed"], added=c["added"], rows_after=lt.read_ledger(spark, path).count())
+
+
+def aws_spend_refresh(spark: SparkSession, tables_dir: str, start: str = "2026-04-01",
+                      end: str = "2026-07-01") -> DataFrame:
+    """Refresh the AWS window of the ledger table; returns the new ledger."""
+    work = work_dir(spark, "aws-refresh")
+    path = _ledger_table(spark, tables_dir, work)
+    rf.replace_window(spark, path, _aws_feed(spark, tables_dir, start, end), ["aws"], start, end, work)
+    return lt.read_ledger(spark, path)
+
+
+def digitalocean_spend_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the DigitalOcean months covered by the current invoices; returns the new ledger."""
+    work = work_dir(spark, "do-refresh")
+    path = _ledger_table(spark, tables_dir, work)
+    fresh = rf.stage(spark, _do_feed(spark, tables_dir), work, "do")
+    window = rf.covering_window(fresh)
+    if window is not None:
+        rf.replace_window(spark, path, fresh, ["digitalocean"], window[0], window[1], work)
+    return lt.read_ledger(spark, path)
+
+
+def ibm_spend_refresh(spark: SparkSession, tables_dir: str, start: str = "2026-01-15",
+                      end: str = "2026-07-01") -> DataFrame:
+    """Replace whole months of IBM rows in the widened window; returns the new ledger."""
+    work = work_dir(spark, "ibm-refresh")
+    path = _ledger_table(spark, tables_dir, work)
+    s, e = led.widen_to_months(start, end)
+    rf.replace_window(spark, path, _ibm_feed(spark, tables_dir, s, e), feeds.IBM_PROVIDERS, s, e, work)
+    return lt.read_ledger(spark, path)
+
+
+def fastly_usage_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert daily CDN usage into the ledger table; report the counts."""
+    work = work_dir(spark, "fastly-refresh")
+    path = _ledger_table(spark, tables_dir, work)
+    c = rf.upsert_rows(spark, path, _fastly_feed(spark, tables_dir), work)
+    return _count_row(spark, incoming=c["incoming"], added=c["added"], updated=c["updated"],
+                      rows_after=lt.read_ledger(spark, path).count())
+
+
+def ledger_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the whole ledger from every provider feed."""
+    work = work_dir(spark, "backfill")
+    path = f"{work}/ledger"
+    rf.backfill_ledger(spark, path, [_gcp_feed(spark, tables_dir), _aws_feed(spark, tables_dir),
+                                     _do_feed(spark, tables_dir), _ibm_feed(spark, tables_dir),
+                                     _fastly_feed(spark, tables_dir)], work)
+    led_rows = lt.read_ledger(spark, path)
+    return led_rows.withColumn("amount", led_rows["amount"].cast("double"))
+
+
+def refresh_ledger(spark: SparkSession, tables_dir: str, ledger_path: str, today: str, work: str) -> None:
+    """Recompute every provider's recent window from its feed and merge it into the ledger."""
+    start, end = rf.refresh_window(today)
+    rf.replace_window(spark, ledger_path, _gcp_feed(spark, tables_dir, start, end), ["gcp"], start, end, work)
+    rf.replace_window(spark, ledger_path, _aws_feed(spark, tables_dir, start, end), ["aws"], start, end, work)
+    s, e = led.widen_to_months(start, end)
+    rf.replace_window(spark, ledger_path, _ibm_feed(spark, tables_dir, s, e), feeds.IBM_PROVIDERS, s, e, work)
+    do_rows = rf.stage(spark, _do_feed(spark, tables_dir), work, "do")
+    window = rf.covering_window(do_rows)
+    if window is not None:
+        rf.replace_window(spark, ledger_path, do_rows, ["digitalocean"], window[0], window[1], work)
+    rf.upsert_rows(spark, ledger_path, _fastly_feed(spark, tables_dir, start, end), work)
