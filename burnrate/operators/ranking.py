@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,23 @@ def top_n_with_tail(df: DataFrame, keys: Sequence[str], item: str, order_by: str
                          *[(totals[c] - top_sums[f"_top_{c}"]).cast(totals.schema[c].dataType).alias(c)
                            for c in sums])
     return rows.unionByName(tail)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """A 1-based row number over the whole DataFrame without a single-task window.
+
+    Rows are range-partitioned on ``order`` so partition i holds the i-th
+    slice of the order; each partition numbers its rows locally, and a
+    running sum of the per-partition counts (one row per partition, so the
+    broadcast is bounded by the partition count) supplies the offsets.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_pid").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + F.row_number().over(local)).cast("int"))
+            .drop("_pid", "_off"))

@@ -11,8 +11,10 @@ defaults reproduce the standard report (as of 2026-05-10, refresh day
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnrate.operators import aws_items as aws
+from burnrate.operators import breakdown as bd
 from burnrate.operators import budgets as bud
 from burnrate.operators import feeds
 from burnrate.operators import ledger as led
@@ -497,3 +499,43 @@ def refresh_ledger(spark: SparkSession, tables_dir: str, ledger_path: str, today
     if window is not None:
         rf.replace_window(spark, ledger_path, do_rows, ["digitalocean"], window[0], window[1], work)
     rf.upsert_rows(spark, ledger_path, _fastly_feed(spark, tables_dir, start, end), work)
+
+
+# --- ad-hoc breakdowns -----------------------------------------------------------------
+
+def breakdown_shares(spark: SparkSession, tables_dir: str,
+                     group_by: tuple[str, ...] = ("project", "service")) -> DataFrame:
+    """Net GCP cost per key combination with percent shares and a TOTAL row."""
+    rows = gcp.gcp_breakdown(_gcp_export(spark, tables_dir), group_by)
+    return bd.breakdown_shares(rows, [f"key{i}" for i in range(1, len(group_by) + 1)], "net")
+
+
+def export_breakdown_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly AWS cost per service written as CSV and read back as text."""
+    rows = aws.aws_breakdown(_aws_items(spark, tables_dir), granularity="MONTHLY", group_by=["SERVICE"])
+    path = f"{out_dir or work_dir(spark, 'breakdown-csv')}/breakdown.csv"
+    bd.export_breakdown_csv(rows, "period_start", [("service", "key1")], "amount", rows["unit"], path)
+    return bd.read_breakdown_csv(spark, path)
+
+
+def gcp_cost_query(spark: SparkSession, tables_dir: str, period: str = "2026-05", project_like: str = "%scale%",
+                   group_by: tuple[str, ...] = ("project", "sku"), out_dir: str | None = None) -> DataFrame:
+    """Ad-hoc GCP question: filter, break down per day, export CSV, rank key totals by share."""
+    rows = gcp.gcp_breakdown(_gcp_export(spark, tables_dir), group_by, period=period, project_like=project_like)
+    rows = rf.stage_any(spark, rows, out_dir or work_dir(spark, "gcp-query"), "breakdown")
+    keys = [(k, f"key{i}") for i, k in enumerate(group_by, start=1)]
+    path = f"{out_dir or work_dir(spark, 'gcp-query-csv')}/breakdown.csv"
+    bd.export_breakdown_csv(rows, "date", keys, "net", F.lit("USD"), path)
+    return bd.breakdown_shares(rows, [k for _, k in keys], "net")
+
+
+def aws_cost_query(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAULT_METRIC,
+                   granularity: str = "MONTHLY", group_by: tuple[str, ...] = ("SERVICE", "TAG:team"),
+                   include_refunds_credits: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Ad-hoc AWS question: filter, break down per month, export CSV, rank totals by share."""
+    rows = aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits)
+    rows = rf.stage_any(spark, rows, out_dir or work_dir(spark, "aws-query"), "breakdown")
+    keys = [(k, f"key{i}") for i, k in enumerate(group_by, start=1)]
+    path = f"{out_dir or work_dir(spark, 'aws-query-csv')}/breakdown.csv"
+    bd.export_breakdown_csv(rows, "period_start", keys, "amount", rows["unit"], path)
+    return bd.breakdown_shares(rows, [k for _, k in keys], "amount")

@@ -28,6 +28,13 @@ def stage(spark: SparkSession, rows: DataFrame, work: str, name: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def stage_any(spark: SparkSession, rows: DataFrame, work: str, name: str) -> DataFrame:
+    """Write any result once under the work folder and read it back."""
+    path = f"{work}/{name}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replace_window(spark: SparkSession, ledger_path: str, incoming: DataFrame, providers: Sequence[str],
                    start: str, end: str, work: str) -> dict[str, int]:
     """Replace the providers' ledger rows in ``[start, end)`` with ``incoming``.
