@@ -24,6 +24,7 @@ from burnrate.operators import views
 from burnrate.operators import workloads as wl
 from burnrate.plans import ledger_table as lt
 from burnrate.plans import refresh as rf
+from burnrate.plans import reports as rep
 from burnrate.session import work_dir
 from burnrate.sources import workload_store as ws
 from burnrate.sources.tables import read_ledger_table, read_table
@@ -539,3 +540,72 @@ def aws_cost_query(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAU
     path = f"{out_dir or work_dir(spark, 'aws-query-csv')}/breakdown.csv"
     bd.export_breakdown_csv(rows, "period_start", keys, "amount", rows["unit"], path)
     return bd.breakdown_shares(rows, [k for _, k in keys], "amount")
+
+
+# --- scheduled jobs and documents ----------------------------------------------------------
+
+def spend_report_run(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
+                     out_dir: str | None = None) -> DataFrame:
+    """The scheduled report: publish every table, document and alert; one summary row per provider."""
+    out = out_dir or work_dir(spark, "report")
+    return rep.spend_report_run(spark, _ledger(spark, tables_dir), _budgets(spark, tables_dir), as_of, out)
+
+
+def dashboard_document(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The nested dashboard JSON: one document per provider plus the totals document."""
+    ledger, budgets = _ledger(spark, tables_dir), _budgets(spark, tables_dir)
+    metrics = met.provider_metrics(ledger, budgets, as_of)
+    weekly = met.weekly_series(ledger, as_of).unionByName(met.amortized_weekly_series(ledger, as_of))
+    return rep.dashboard_documents(metrics, met.monthly_forecast_series(ledger, as_of), weekly,
+                                   met.service_breakdown(ledger, as_of), met.portfolio_totals(metrics),
+                                   met.monthly_snapshots(ledger, budgets, as_of))
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str, today: str = REFRESH_TODAY,
+                      out_dir: str | None = None) -> DataFrame:
+    """The daily job: refresh every provider's recent window, then run the report as of today."""
+    work = out_dir or work_dir(spark, "scheduled")
+    path = _ledger_table(spark, tables_dir, work)
+    refresh_ledger(spark, tables_dir, path, today, work)
+    ledger = lt.read_ledger(spark, path)
+    rep.spend_report_run(spark, ledger, _budgets(spark, tables_dir), today, f"{work}/report")
+    return ledger.withColumn("amount", ledger["amount"].cast("double"))
+
+
+def workload_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested workload report: one JSON document per view."""
+    return rep.workload_documents(_workload_rows(spark, tables_dir))
+
+
+def _fresh_view(spark: SparkSession, tables_dir: str, view: str, start: str, end: str) -> DataFrame:
+    if view == "gcp":
+        return gcp.workload_by_job(_gcp_export(spark, tables_dir), start=start, end=end)
+    if view == "gcp-projects":
+        return gcp.workload_by_project(_gcp_export(spark, tables_dir), start=start, end=end)
+    if view == "aws":
+        accounts = read_table(spark, tables_dir, "aws_accounts")
+        return aws.workload_by_account(_aws_items(spark, tables_dir), accounts, aws.scale_accounts(accounts),
+                                       start=start, end=end)
+    raise ValueError(f"unknown workload view {view!r}")
+
+
+def refresh_workload_window(spark: SparkSession, tables_dir: str, view: str = "gcp", start: str = "2026-05-01",
+                            end: str = "2026-07-01") -> DataFrame:
+    """The stored workload rows with one view's window replaced by fresh compacted rows."""
+    stored = _workload_rows(spark, tables_dir)
+    return led.refresh_workload_window(stored, _fresh_view(spark, tables_dir, view, start, end), view, start, end)
+
+
+def workload_collect_refresh(spark: SparkSession, tables_dir: str, today: str = REFRESH_TODAY,
+                             out_dir: str | None = None) -> DataFrame:
+    """Daily workload refresh: collect three views for the recent window, merge, store, report."""
+    work = out_dir or work_dir(spark, "workload-refresh")
+    start, end = rf.refresh_window(today)
+    merged = _workload_rows(spark, tables_dir).select(*ws.WORKLOAD_COLUMNS)
+    for view in ("gcp", "gcp-projects", "aws"):
+        merged = led.refresh_workload_window(merged, _fresh_view(spark, tables_dir, view, start, end),
+                                             view, start, end)
+    merged = rf.stage_any(spark, merged, work, "merged")
+    ws.write_workload_store(merged, f"{work}/store")
+    rep.workload_documents(merged).write.mode("errorifexists").json(f"{work}/report")
+    return merged
