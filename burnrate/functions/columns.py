@@ -35,7 +35,11 @@ def text_amount(col: Column) -> Column:
     ``$ € £``, commas and spaces, then accepts only a plain decimal number
     (optional sign, digits, at most one dot, no exponent, no NaN).
     """
-    t = trim_all(col)
+    return amount_from_trimmed(trim_all(col))
+
+
+def amount_from_trimmed(t: Column) -> Column:
+    """``text_amount`` for text that is already trimmed."""
     neg = t.rlike(r"^\(.*\)$")
     inner = F.when(neg, t.substr(F.lit(2), F.length(t) - 2)).otherwise(t)
     cleaned = F.regexp_replace(inner, r"[$€£, ]", "")

@@ -26,6 +26,10 @@ from burnrate.plans import ledger_table as lt
 from burnrate.plans import refresh as rf
 from burnrate.plans import reports as rep
 from burnrate.session import work_dir
+from burnrate.sources import billing_csv as csv
+from burnrate.sources import json_io as js
+from burnrate.streaming import drop_folder as drop
+from burnrate.streaming import gcp_export_stream as gstream
 from burnrate.sources import workload_store as ws
 from burnrate.sources.tables import read_ledger_table, read_table
 
@@ -425,8 +429,7 @@ def _ledger_table(spark: SparkSession, tables_dir: str, work: str) -> str:
 
 
 def _count_row(spark: SparkSession, **counts: int) -> DataFrame:
-    names = list(counts)
-    return spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names))
+    return spark.range(1).select(*[F.lit(int(v)).cast("bigint").alias(n) for n, v in counts.items()])
 
 
 def gcp_spend_refresh(spark: SparkSession, tables_dir: str, start: str = "2026-04-01",
@@ -609,3 +612,64 @@ def workload_collect_refresh(spark: SparkSession, tables_dir: str, today: str =
     ws.write_workload_store(merged, f"{work}/store")
     rep.workload_documents(merged).write.mode("errorifexists").json(f"{work}/report")
     return merged
+
+
+# --- CSV drop folder ------------------------------------------------------------------------
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "csv_drop_lines")
+
+
+def clean_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed CSV amount cell as an exact number or rejected."""
+    return csv.clean_amounts(_landed(spark, tables_dir))
+
+
+def clean_dates(spark: SparkSession, tables_dir: str, period: str | None = None) -> DataFrame:
+    """Each kept landed CSV date cell as a date, or failed."""
+    return csv.clean_dates(_landed(spark, tables_dir), period)
+
+
+def import_billing_csv(spark: SparkSession, tables_dir: str, period: str | None = None) -> DataFrame:
+    """Every landed billing CSV file as spend rows under its folder's profile."""
+    return csv.import_billing_csv(_landed(spark, tables_dir), period)
+
+
+def rollup_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file sums by day and service of every importable landed file."""
+    r = csv.rollup_daily_service(csv.spend_lines(_landed(spark, tables_dir)))
+    return r.select("file_id", "date", "service", "amount", "currency", "line_count")
+
+
+def ingest_drop_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import every landed file, in landing order, into the ledger table; returns the ledger."""
+    work = out_dir or work_dir(spark, "ingest")
+    path = _ledger_table(spark, tables_dir, work)
+    try:
+        drop.ingest_into_table(spark, _landed(spark, tables_dir), path, work)
+    except drop.ImportFailed:
+        pass
+    return lt.read_ledger(spark, path)
+
+
+# --- JSON documents and the export stream ------------------------------------------------------
+
+def spend_json_io(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the ledger as JSON per provider and load it back."""
+    path = f"{out_dir or work_dir(spark, 'spend-json')}/spend"
+    js.write_spend_json(_ledger(spark, tables_dir), path)
+    return js.read_spend_json(spark, path)
+
+
+def gcp_export_stream_spend(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the billing export into a maintained daily net-spend table; returns the table."""
+    work = out_dir or work_dir(spark, "export-stream")
+    source = _gcp_export(spark, tables_dir)
+    table = f"{work}/daily"
+    gstream.init_daily_table(spark, table)
+    query = gstream.start_export_stream(spark, tables_dir, source.schema, table, f"{work}/checkpoint", work,
+                                        file_glob="gcp_billing_export*.parquet",
+                                        max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return gstream.read_daily_table(spark, table)

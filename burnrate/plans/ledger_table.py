@@ -3,9 +3,9 @@
 Writes touch only the (provider, month) partitions a change covers. The
 new contents of those partitions are computed from the current table and
 the incoming rows, staged completely under the shared work folder, and
-then swapped in with one ``INSERT OVERWRITE ... PARTITION`` per touched
-partition. A static partition overwrite also clears a partition whose new
-contents are empty, which a dynamic overwrite would leave in place. The
+then swapped in by a dynamic partition overwrite. A partition whose new
+contents are empty, which a dynamic overwrite would leave in place, is
+cleared by a static ``INSERT OVERWRITE ... PARTITION`` with no rows. The
 table is assumed to have a single writer; every step is replay-safe
 because the staged contents are absolute, not deltas.
 """
@@ -80,28 +80,43 @@ def rewrite_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
                        partitions: Iterable[tuple[str, str]], staging: str) -> None:
     """Replace the given partitions with ``new_rows`` (their complete new contents).
 
-    Rows of ``new_rows`` outside the listed partitions are not written.
+    Rows of ``new_rows`` outside the listed partitions are not written. The
+    new contents are staged completely first; partitions that keep rows are
+    then swapped in by one dynamic partition overwrite, and partitions left
+    empty are cleared by a static partition overwrite each.
     """
     parts = sorted(set(partitions))
     if not parts:
         return
-    (_with_month(new_rows).repartition(*PARTITION_COLUMNS)
+    wanted = F.lit(False)
+    for p, m in parts:
+        wanted = wanted | ((F.col("provider") == p) & (F.col("month") == m))
+    (_with_month(new_rows).filter(wanted).repartition(*PARTITION_COLUMNS)
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(staging))
-    suffix = uuid.uuid4().hex[:12]
-    table, staged = f"burnrate_ledger_{suffix}", f"burnrate_staged_{suffix}"
-    spark.read.schema(_TABLE_SCHEMA).parquet(staging).createOrReplaceTempView(staged)
+    staged = spark.read.schema(_TABLE_SCHEMA).parquet(staging)
+    filled = {(r["provider"], r["month"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
+    (staged.select("date", "service", "amount", "currency", "provider", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    emptied = [pm for pm in parts if pm not in filled]
+    if emptied:
+        _clear_partitions(spark, path, emptied)
+
+
+def _clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str, str]]) -> None:
+    """Empty partitions through static partition overwrites with no rows."""
+    table = f"burnrate_ledger_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} (date DATE, service STRING, amount DECIMAL(38,9), currency STRING, "
               f"provider STRING, month STRING) USING parquet PARTITIONED BY (provider, month) "
               f"LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        for p, m in parts:
+        for p, m in partitions:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (provider = '{_quote(p)}', month = '{m}') "
-                      f"SELECT date, service, amount, currency FROM {staged} "
-                      f"WHERE provider = '{_quote(p)}' AND month = '{m}'")
+                      f"SELECT CAST(NULL AS DATE), CAST(NULL AS STRING), CAST(NULL AS DECIMAL(38,9)), "
+                      f"CAST(NULL AS STRING) FROM range(0)")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(staged)
 
 
 def replace_ledger(spark: SparkSession, path: str, rows: DataFrame, staging: str) -> None:
