@@ -29,16 +29,24 @@ def known_rows(ledger: DataFrame) -> DataFrame:
 
 
 def daily_totals(ledger: DataFrame) -> DataFrame:
-    """One row per (provider, date): the exact day total and its first row.
-
-    ``first`` orders a day's rows by service (null first) then currency, so
-    the provider's earliest row overall is ``min(struct(date, first))``.
+    """One row per (provider, date): the exact day total, and on each provider's
+    earliest date its first row (service null first, then service, currency).
+
+    The day totals are a hash aggregation over the ledger. The earliest row
+    needs an ordering over strings, which would force a sort-based
+    aggregation over every row; instead only the rows of each provider's
+    earliest date (at most one date per known provider, a bounded
+    broadcast) are ordered.
     """
-    return known_rows(ledger).groupBy("provider", "date").agg(
-        F.sum(F.col("amount").cast(SUM_MONEY)).alias("amount"),
-        F.min(F.struct(F.col("service").isNotNull().alias("has_service"),
-                       F.coalesce(F.col("service"), F.lit("")).alias("service"),
-                       F.col("currency"))).alias("first"))
+    rows = known_rows(ledger)
+    day = rows.groupBy("provider", "date").agg(F.sum(F.col("amount").cast(SUM_MONEY)).alias("amount"))
+    first_date = day.groupBy("provider").agg(F.min("date").alias("date"))
+    first = (rows.join(F.broadcast(first_date), ["provider", "date"])
+             .groupBy("provider", "date")
+             .agg(F.min(F.struct(F.col("service").isNotNull().alias("has_service"),
+                                 F.coalesce(F.col("service"), F.lit("")).alias("service"),
+                                 F.col("currency"))).alias("first")))
+    return day.join(first, ["provider", "date"], "left")
 
 
 def _as_of_column(as_of_dates: Sequence[str | date]) -> Column:
