@@ -150,12 +150,14 @@ def budget_position(m: DataFrame) -> DataFrame:
             .withColumn("exhausted_date", F.when(has, exhausted)))
 
 
-def metrics_table(ledger: DataFrame, budgets: DataFrame, as_of_dates: Sequence[str | date]) -> DataFrame:
+def metrics_table(ledger: DataFrame, budgets: DataFrame, as_of_dates: Sequence[str | date],
+                  daily: DataFrame | None = None) -> DataFrame:
     """Every headline figure per (as_of, provider), wide.
 
-    ``budgets`` is the output of ``upsert_budgets``.
+    ``budgets`` is the output of ``upsert_budgets``; ``daily`` may pass in
+    ``daily_totals(ledger)`` computed once for several reports.
     """
-    totals = period_totals(daily_totals(ledger), as_of_dates)
+    totals = period_totals(daily if daily is not None else daily_totals(ledger), as_of_dates)
     return budget_position(attach_budget(run_rates(totals), budgets))
 
 
@@ -166,21 +168,22 @@ PROVIDER_METRIC_COLUMNS = [
     "days_until_exhausted", "exhausted_date"]
 
 
-def provider_metrics(ledger: DataFrame, budgets: DataFrame, as_of: str | date) -> DataFrame:
+def provider_metrics(ledger: DataFrame, budgets: DataFrame, as_of: str | date,
+                     daily: DataFrame | None = None) -> DataFrame:
     """The headline report row per provider as of one date."""
-    m = metrics_table(ledger, budgets, [as_of])
+    m = metrics_table(ledger, budgets, [as_of], daily)
     money = ["mtd", "prev_month_total", "ytd"]
     return m.select(*[F.col(c).cast("double").alias(c) if c in money else F.col(c)
                       for c in PROVIDER_METRIC_COLUMNS])
 
 
-def monthly_forecast_series(ledger: DataFrame, as_of: str | date) -> DataFrame:
+def monthly_forecast_series(ledger: DataFrame, as_of: str | date, daily: DataFrame | None = None) -> DataFrame:
     """Twelve monthly points per provider: actuals, then forecasts at the YTD rate.
 
     The current month is its actual plus the rate times the days left; the
     running total therefore ends at the year-end burn.
     """
-    daily = daily_totals(ledger)
+    daily = daily if daily is not None else daily_totals(ledger)
     rates = run_rates(period_totals(daily, [as_of])).select("provider", "as_of", "rate")
     a = F.lit(str(as_of)).cast("date")
     actual = (daily.filter(_in_ytd(F.col("date"), a))
@@ -212,14 +215,15 @@ def _weekly(points: DataFrame, derived: bool) -> DataFrame:
             .withColumn("derived", F.lit(derived)))
 
 
-def weekly_series(ledger: DataFrame, as_of: str | date) -> DataFrame:
+def weekly_series(ledger: DataFrame, as_of: str | date, daily: DataFrame | None = None) -> DataFrame:
     """Saturday-to-Friday totals for daily-billed providers, keyed by the Friday."""
     a = F.lit(str(as_of)).cast("date")
-    daily = daily_totals(ledger).filter(F.col("provider").isin(DAILY_BILLED) & _in_ytd(F.col("date"), a))
+    daily = (daily if daily is not None else daily_totals(ledger)).filter(
+        F.col("provider").isin(DAILY_BILLED) & _in_ytd(F.col("date"), a))
     return _weekly(daily.select("provider", "date", "amount"), derived=False)
 
 
-def amortized_weekly_series(ledger: DataFrame, as_of: str | date) -> DataFrame:
+def amortized_weekly_series(ledger: DataFrame, as_of: str | date, daily: DataFrame | None = None) -> DataFrame:
     """Weekly series for monthly-billed providers, each invoice spread over its month.
 
     Each non-zero month of the as-of year up to as-of is spread evenly over
@@ -227,7 +231,8 @@ def amortized_weekly_series(ledger: DataFrame, as_of: str | date) -> DataFrame:
     ``weekly_series``. The fan-out is at most 31 rows per provider-month.
     """
     a = F.lit(str(as_of)).cast("date")
-    daily = daily_totals(ledger).filter(F.col("provider").isin(MONTHLY_BILLED) & _in_ytd(F.col("date"), a))
+    daily = (daily if daily is not None else daily_totals(ledger)).filter(
+        F.col("provider").isin(MONTHLY_BILLED) & _in_ytd(F.col("date"), a))
     months = (daily.groupBy("provider", F.trunc("date", "MM").alias("month_start"))
               .agg(F.sum("amount").alias("total"))
               .filter(F.col("total") != 0))
@@ -304,14 +309,15 @@ def snapshot_dates(report_date: str | date) -> list[tuple[str, str]]:
     return out
 
 
-def monthly_snapshots(ledger: DataFrame, budgets: DataFrame, report_date: str | date) -> DataFrame:
+def monthly_snapshots(ledger: DataFrame, budgets: DataFrame, report_date: str | date,
+                      daily: DataFrame | None = None) -> DataFrame:
     """Headline metrics as of each month end of the year, plus a total row each.
 
     All snapshots come from one plan: the as-of dates are a column, so the
     ledger is scanned and aggregated once (the total rows reuse that exchange).
     """
     dates = [d for _, d in snapshot_dates(report_date)]
-    m = metrics_table(ledger, budgets, dates)
+    m = metrics_table(ledger, budgets, dates, daily)
     label = F.date_format("as_of", "yyyy-MM")
     per_provider = m.select(
         label.alias("snapshot"), "provider", F.col("as_of").alias("snap_as_of"),

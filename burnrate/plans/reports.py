@@ -71,13 +71,17 @@ def spend_report_run(spark: SparkSession, ledger: DataFrame, budgets: DataFrame,
     provider's weekly series and service list.
     """
     a = F.lit(as_of).cast("date")
-    wide = met.metrics_table(ledger, budgets, [as_of])
-    metrics = met.provider_metrics(ledger, budgets, as_of)
-    forecast = met.monthly_forecast_series(ledger, as_of)
-    weekly = met.weekly_series(ledger, as_of).unionByName(met.amortized_weekly_series(ledger, as_of))
+    # The ledger is reduced to daily totals once; every table below reads that.
+    daily_path = f"{out_dir}/staged/daily-{uuid.uuid4().hex[:8]}"
+    met.daily_totals(ledger).write.mode("errorifexists").parquet(daily_path)
+    daily = spark.read.parquet(daily_path)
+    wide = met.metrics_table(ledger, budgets, [as_of], daily)
+    metrics = met.provider_metrics(ledger, budgets, as_of, daily)
+    forecast = met.monthly_forecast_series(ledger, as_of, daily)
+    weekly = met.weekly_series(ledger, as_of, daily).unionByName(met.amortized_weekly_series(ledger, as_of, daily))
     services = met.service_breakdown(ledger, as_of)
     totals = met.portfolio_totals(wide)
-    snapshots = met.monthly_snapshots(ledger, budgets, as_of)
+    snapshots = met.monthly_snapshots(ledger, budgets, as_of, daily)
     for name, df in [("provider_metrics", metrics), ("monthly_forecast_series", forecast),
                      ("weekly_series", weekly), ("service_breakdown", services), ("portfolio_totals", totals),
                      ("monthly_snapshots", snapshots)]:
