@@ -4,7 +4,7 @@ WITH pairs AS (
 ), g AS (
   SELECT name, SUM(cost) AS cost, COUNT(*) AS row_count FROM pairs GROUP BY name
 )
-SELECT name, cost, row_count, CAST(row_number() OVER (ORDER BY cost DESC, name ASC) AS INTEGER) AS rank
+SELECT name, cost, row_count, CAST(row_number() OVER (ORDER BY cost DESC, name ASC NULLS FIRST) AS INTEGER) AS rank
 FROM g
-ORDER BY cost DESC, name ASC
+ORDER BY cost DESC, name ASC NULLS FIRST
 LIMIT 500
