@@ -48,10 +48,10 @@ def plan_ingest(lines: DataFrame, parsed: DataFrame | None = None) -> tuple[Data
     parsed = parsed if parsed is not None else csv.parsed_lines(lines)
     verdicts = csv.file_verdicts(parsed, csv.header_bindings(lines))
     imported = csv.import_rows(csv.lines_of_importing_files(parsed, verdicts))
-    judged = files.join(verdicts, "file_id", "left").withColumn(
+    classified = files.join(verdicts, "file_id", "left").withColumn(
         "imports", F.coalesce(F.col("imports"), F.lit(False)))
-    first_failure = judged.filter(~F.col("imports")).agg(F.min("order").alias("cutoff"))
-    with_cutoff = judged.withColumn("_k", F.lit(1)).join(
+    first_failure = classified.filter(~F.col("imports")).agg(F.min("order").alias("cutoff"))
+    with_cutoff = classified.withColumn("_k", F.lit(1)).join(
         F.broadcast(first_failure.withColumn("_k", F.lit(1))), "_k").drop("_k")
     merged = with_cutoff.filter(F.col("imports") & (F.col("cutoff").isNull() | (F.col("order") < F.col("cutoff"))))
     failed = with_cutoff.filter(F.col("order") == F.col("cutoff")).select("file_id", "folder", "file_name",
