@@ -11,6 +11,8 @@ files with reordered columns cannot be misaligned.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,33 +78,34 @@ def _normalize_header(cell: Column) -> Column:
     return F.lower(trim_all(F.regexp_replace(cell, r"^\x{FEFF}", "")))
 
 
-def _by_profile(folder: Column, per_profile) -> Column:
+def _by_profile(folder: Column, per_profile, profiles: Mapping[str, dict]) -> Column:
     expr = F.lit(None)
-    for name, profile in PROFILES.items():
+    for name, profile in profiles.items():
         expr = F.when(folder == name, per_profile(profile)).otherwise(expr)
     return expr
 
 
-def alias_table(spark: SparkSession) -> DataFrame:
+def alias_table(spark: SparkSession, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
     """The profiles' header aliases as rows: folder, role, alias, priority (0 = first)."""
     rows = [F.struct(F.lit(folder).alias("folder"), F.lit(role).alias("role"), F.lit(alias).alias("alias"),
                      F.lit(prio).alias("priority"))
-            for folder, profile in PROFILES.items() for role in ROLES for prio, alias in enumerate(profile[role])]
+            for folder, profile in profiles.items() for role in ROLES
+            for prio, alias in enumerate(a.lower() for a in profile[role])]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def header_bindings(lines: DataFrame) -> DataFrame:
+def header_bindings(lines: DataFrame, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
     """Per importable file: provider, roll-up flag and the column position of each role.
 
     Header cells are exploded and joined to the alias table (a fixed,
     broadcast list); per role the highest-priority alias present wins, and
     a header name repeated in a file binds to its last position.
     """
-    headers = (lines.filter((F.col("line_no") == 1) & F.col("folder").isin(list(PROFILES)))
+    headers = (lines.filter((F.col("line_no") == 1) & F.col("folder").isin(list(profiles)))
                .select("file_id", "folder",
                        F.posexplode(F.transform(csv_cells(F.col("line")), _normalize_header)).alias("pos", "name")))
     last = headers.groupBy("file_id", "folder", "name").agg((F.max("pos") + 1).cast("int").alias("position"))
-    aliases = F.broadcast(alias_table(lines.sparkSession))
+    aliases = F.broadcast(alias_table(lines.sparkSession, profiles))
     matched = last.join(aliases, (last["folder"] == aliases["folder"]) & (last["name"] == aliases["alias"]))
     best = (matched.groupBy("file_id", "role").agg(F.min_by("position", "priority").alias("idx"))
             .groupBy("file_id").pivot("role", ROLES).agg(F.first("idx")))
@@ -110,8 +113,8 @@ def header_bindings(lines: DataFrame) -> DataFrame:
     folder = F.col("folder")
     return files.join(best, "file_id", "left").select(
         "file_id", folder,
-        _by_profile(folder, lambda p: F.lit(p["provider"])).alias("provider"),
-        _by_profile(folder, lambda p: F.lit(p["rollup"])).alias("rollup"),
+        _by_profile(folder, lambda p: F.lit(p["provider"]), profiles).alias("provider"),
+        _by_profile(folder, lambda p: F.lit(p["rollup"]), profiles).alias("rollup"),
         *[F.col(role).cast("int").alias(f"{role}_idx") for role in ROLES])
 
 
@@ -119,20 +122,20 @@ def _cell(cells: Column, idx: Column) -> Column:
     return F.coalesce(F.try_element_at(cells, idx), F.lit(""))
 
 
-def _parse_date(t: Column, folder: Column, period_start: str | None) -> Column:
+def _parse_date(t: Column, folder: Column, period_start: str | None, profiles: Mapping[str, dict]) -> Column:
     """Date of trimmed text: ISO prefix, then the folder profile's layouts, then the period."""
     iso = F.when(F.length(t) >= 10, F.try_to_date(t.substr(1, 10), "yyyy-MM-dd"))
 
     def layouts(profile: dict) -> Column:
         return F.coalesce(*[F.try_to_date(t, fmt) for fmt in profile["layouts"]])
 
-    parsed = F.coalesce(iso, _by_profile(folder, layouts).cast("date"))
+    parsed = F.coalesce(iso, _by_profile(folder, layouts, profiles).cast("date"))
     if period_start:
         parsed = F.coalesce(parsed, F.lit(period_start).cast("date"))
     return parsed
 
 
-def parsed_lines(lines: DataFrame, period: str | None = None) -> DataFrame:
+def parsed_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
     """Every non-blank data line of every importable file, with cells and bindings.
 
     Adds ``amount_text``, ``amount`` (null when rejected), ``date_text``,
@@ -142,7 +145,7 @@ def parsed_lines(lines: DataFrame, period: str | None = None) -> DataFrame:
     generated method.
     """
     period_start = f"{period}-01" if period else None
-    bindings = header_bindings(lines)
+    bindings = header_bindings(lines, profiles)
     data = lines.filter(F.col("line_no") > 1).select("file_id", "line_no", F.col("line"))
     x = (data.join(bindings, "file_id")
          .withColumn("cells", csv_cells(F.col("line")))
@@ -160,20 +163,20 @@ def parsed_lines(lines: DataFrame, period: str | None = None) -> DataFrame:
         "file_id", "line_no", "folder", "provider", "rollup", "amount_idx", "date_idx", "amount_text",
         amount_from_trimmed(F.col("amount_trim")).alias("amount"),
         "date_text",
-        F.when(has_date, _parse_date(F.col("date_trim"), F.col("folder"), period_start)).alias("date"),
+        F.when(has_date, _parse_date(F.col("date_trim"), F.col("folder"), period_start, profiles)).alias("date"),
         "service",
         F.when(F.col("currency_text") == "", F.lit("USD")).otherwise(F.col("currency_text")).alias("currency"))
 
 
-def clean_amounts(lines: DataFrame) -> DataFrame:
+def clean_amounts(lines: DataFrame, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
     """Each data line's amount cell as an exact number, or rejected (null)."""
-    p = parsed_lines(lines).filter(F.col("amount_idx").isNotNull())
+    p = parsed_lines(lines, None, profiles).filter(F.col("amount_idx").isNotNull())
     return p.select("file_id", "line_no", "amount_text", "amount", F.col("amount").isNull().alias("rejected"))
 
 
-def clean_dates(lines: DataFrame, period: str | None = None) -> DataFrame:
+def clean_dates(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
     """Each kept line's date cell as a date; ``failed`` marks cells no layout reads."""
-    p = parsed_lines(lines, period).filter(
+    p = parsed_lines(lines, period, profiles).filter(
         F.col("amount_idx").isNotNull() & F.col("amount").isNotNull() & F.col("date_idx").isNotNull())
     return p.select("file_id", "line_no", "date_text", "date", F.col("date").isNull().alias("failed"))
 
@@ -188,10 +191,10 @@ def file_verdicts(parsed: DataFrame, bindings: DataFrame, period: str | None = N
     return v.select("file_id", ok.alias("imports"))
 
 
-def spend_lines(lines: DataFrame, period: str | None = None) -> DataFrame:
+def spend_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
     """Per-line spend rows of every file that imports, before any roll-up."""
-    parsed = parsed_lines(lines, period)
-    return lines_of_importing_files(parsed, file_verdicts(parsed, header_bindings(lines), period))
+    parsed = parsed_lines(lines, period, profiles)
+    return lines_of_importing_files(parsed, file_verdicts(parsed, header_bindings(lines, profiles), period))
 
 
 def lines_of_importing_files(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -211,9 +214,15 @@ def rollup_daily_service(rows: DataFrame) -> DataFrame:
     return g
 
 
-def import_billing_csv(lines: DataFrame, period: str | None = None) -> DataFrame:
-    """Spend rows of every landed file under its folder's profile; roll-up files summed."""
-    return import_rows(spend_lines(lines, period))
+def import_billing_csv(lines: DataFrame, period: str | None = None,
+                       profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
+    """Spend rows of every landed file under its folder's profile; roll-up files summed.
+
+    ``profiles`` maps a folder name to a profile like those of ``PROFILES``
+    (provider, header aliases per role, date layouts, roll-up flag), so
+    further export dialects can be added without code changes.
+    """
+    return import_rows(spend_lines(lines, period, profiles))
 
 
 def import_rows(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ unique file names.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,17 +37,18 @@ def _landing_order() -> F.Column:
     return F.struct("landed_at", "folder", "file_name", "file_id")
 
 
-def plan_ingest(lines: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def plan_ingest(lines: DataFrame, parsed: DataFrame | None = None,
+                profiles: Mapping[str, dict] = csv.PROFILES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Incoming ledger rows, merged files and the first failing file (if any).
 
     Files of folders without a profile are skipped. ``parsed`` may pass in
     ``parsed_lines(lines)`` already materialized.
     """
-    files = (lines.filter(F.col("folder").isin(list(csv.PROFILES)))
+    files = (lines.filter(F.col("folder").isin(list(profiles)))
              .select("file_id", "folder", "file_name", "landed_at").distinct()
              .withColumn("order", _landing_order()))
-    parsed = parsed if parsed is not None else csv.parsed_lines(lines)
-    verdicts = csv.file_verdicts(parsed, csv.header_bindings(lines))
+    parsed = parsed if parsed is not None else csv.parsed_lines(lines, None, profiles)
+    verdicts = csv.file_verdicts(parsed, csv.header_bindings(lines, profiles))
     imported = csv.import_rows(csv.lines_of_importing_files(parsed, verdicts))
     classified = files.join(verdicts, "file_id", "left").withColumn(
         "imports", F.coalesce(F.col("imports"), F.lit(False)))
@@ -64,14 +66,15 @@ def plan_ingest(lines: DataFrame, parsed: DataFrame | None = None) -> tuple[Data
     return incoming, merged.select("file_id", "folder", "file_name", "landed_at"), failed
 
 
-def ingest_lines(existing: DataFrame, lines: DataFrame) -> DataFrame:
+def ingest_lines(existing: DataFrame, lines: DataFrame, profiles: Mapping[str, dict] = csv.PROFILES) -> DataFrame:
     """The ledger after importing every landed file (batch form, no table)."""
-    incoming, _, _ = plan_ingest(lines)
+    incoming, _, _ = plan_ingest(lines, None, profiles)
     return upsert_spend(existing, incoming)
 
 
 def ingest_into_table(spark: SparkSession, lines: DataFrame, ledger_path: str, work: str,
-                      batch_id: int | str | None = None) -> dict[str, int]:
+                      batch_id: int | str | None = None,
+                      profiles: Mapping[str, dict] = csv.PROFILES) -> dict[str, int]:
     """Import landed lines into the ledger table; record rejects and merged files.
 
     Rejected amount lines go to ``<work>/rejected`` and merged files to the
@@ -80,8 +83,8 @@ def ingest_into_table(spark: SparkSession, lines: DataFrame, ledger_path: str, w
     precede a failing one.
     """
     tag = str(batch_id if batch_id is not None else uuid.uuid4().hex[:12])
-    parsed = rf.stage_any(spark, csv.parsed_lines(lines), work, f"parsed-{tag}")
-    incoming, merged, failed = plan_ingest(lines, parsed)
+    parsed = rf.stage_any(spark, csv.parsed_lines(lines, None, profiles), work, f"parsed-{tag}")
+    incoming, merged, failed = plan_ingest(lines, parsed, profiles)
     incoming = rf.stage_any(spark, incoming, work, f"incoming-{tag}")
     counts = rf.upsert_rows(spark, ledger_path, incoming, work) if incoming.limit(1).count() else \
         {"incoming": 0, "added": 0, "updated": 0}
@@ -97,7 +100,8 @@ def ingest_into_table(spark: SparkSession, lines: DataFrame, ledger_path: str, w
 
 
 def start_drop_folder_stream(spark: SparkSession, landing_root: str, ledger_path: str, work: str,
-                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                             checkpoint: str, available_now: bool = True,
+                             profiles: Mapping[str, dict] = csv.PROFILES) -> StreamingQuery:
     """Stream landed ``<root>/<folder>/*.csv`` files into the ledger table.
 
     Each micro-batch is imported as one ``ingest_into_table`` call; a
@@ -111,7 +115,7 @@ def start_drop_folder_stream(spark: SparkSession, landing_root: str, ledger_path
                      F.col("_metadata.file_modification_time").alias("landed_at")))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_into_table(batch.sparkSession, csv.landed_lines(batch), ledger_path, work, batch_id)
+        ingest_into_table(batch.sparkSession, csv.landed_lines(batch), ledger_path, work, batch_id, profiles)
 
     writer = files.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

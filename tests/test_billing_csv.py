@@ -127,3 +127,14 @@ def test_drop_folder_stream_imports_each_file_once(spark, scratch):
     q.awaitTermination()
     got = sorted((str(r.date), r.service, float(r.amount)) for r in lt.read_ledger(spark, ledger).collect())
     assert got == [("2026-01-01", "EC2", 6.0), ("2026-01-02", "S3", 1.5)]
+
+
+def test_a_custom_profile_imports_a_new_dialect(spark):
+    profiles = dict(csv.PROFILES)
+    profiles["oracle"] = {"provider": "oracle", "date": ["Usage Day"], "amount": ["Charge"], "service": ["Product"],
+                          "currency": ["Currency"], "layouts": ["dd.MM.yyyy"], "rollup": True}
+    lines = _files(spark, [(1, "oracle", datetime(2026, 1, 1), ["usage day,charge,product", "05.02.2026,2,db",
+                                                                "05.02.2026,3,db"])])
+    rows = csv.import_billing_csv(lines, profiles=profiles).collect()
+    assert [(r.provider, r.date, r.service, r.amount) for r in rows] == [("oracle", date(2026, 2, 5), "db", Decimal(5))]
+    assert csv.import_billing_csv(lines).count() == 0
