@@ -17,9 +17,13 @@ from burnrate.plans.reference_sql import reference_sql
 SQL = reference_sql()
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    path = f"{data_dir}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
