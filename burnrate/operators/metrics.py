@@ -93,21 +93,19 @@ def run_rates(totals: DataFrame) -> DataFrame:
                  .when(F.col("days_with_data") > 0, F.col("days_with_data"))
                  .otherwise(F.dayofmonth(a)))
     mtd, ytd = F.col("mtd").cast("double"), F.col("ytd").cast("double")
-    doy = F.dayofyear(a)
-    rem = F.datediff(F.make_date(F.year(a), F.lit(12), F.lit(31)), a)
-    return (totals
-            .withColumn("monthly_billed", monthly)
-            .withColumn("days_in_month", dim.cast("int"))
-            .withColumn("data_days", data_days.cast("int"))
-            .withColumn("avg_daily", mtd / F.col("data_days"))
-            .withColumn("projected", F.col("avg_daily") * F.col("days_in_month"))
-            .withColumn("yearly", F.col("projected") * 12)
-            .withColumn("last_month_avg", F.col("prev_month_total").cast("double") / prev_dim)
-            .withColumn("daily_avg_over_year", mtd / F.col("days_in_month") * 12 / 365)
-            .withColumn("doy", doy.cast("int"))
-            .withColumn("rem", rem.cast("int"))
-            .withColumn("rate", ytd / F.col("doy"))
-            .withColumn("burn", ytd + F.col("rate") * F.col("rem")))
+    doy = F.dayofyear(a).cast("int")
+    rem = F.datediff(F.make_date(F.year(a), F.lit(12), F.lit(31)), a).cast("int")
+    avg_daily = mtd / data_days.cast("int")
+    projected = avg_daily * dim
+    rate = ytd / doy
+    # One projection instead of a chain of withColumn calls: each call would
+    # re-analyse the plan from Python.
+    return totals.select(
+        "*", monthly.alias("monthly_billed"), dim.cast("int").alias("days_in_month"),
+        data_days.cast("int").alias("data_days"), avg_daily.alias("avg_daily"), projected.alias("projected"),
+        (projected * 12).alias("yearly"), (F.col("prev_month_total").cast("double") / prev_dim).alias("last_month_avg"),
+        (mtd / dim * 12 / 365).alias("daily_avg_over_year"), doy.alias("doy"), rem.alias("rem"), rate.alias("rate"),
+        (ytd + rate * rem).alias("burn"))
 
 
 def attach_budget(rates: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -141,13 +139,12 @@ def budget_position(m: DataFrame) -> DataFrame:
     exhausted = F.when((rate > 0) & whole_days.isNotNull() & (whole_days <= max_days),
                        F.date_add(F.col("as_of"), whole_days.cast("int")))
     util = burn / b
-    return (m.withColumn("projected_total", F.when(has, burn))
-            .withColumn("utilization", F.when(has, util))
-            .withColumn("remaining", F.when(has, b - burn))
-            .withColumn("alert", F.when(has, (F.col("alert_threshold") > 0) & (util >= F.col("alert_threshold"))))
-            .withColumn("months_until_exhausted", F.when(has, months))
-            .withColumn("days_until_exhausted", F.when(has, days))
-            .withColumn("exhausted_date", F.when(has, exhausted)))
+    return m.select(
+        "*", F.when(has, burn).alias("projected_total"), F.when(has, util).alias("utilization"),
+        F.when(has, b - burn).alias("remaining"),
+        F.when(has, (F.col("alert_threshold") > 0) & (util >= F.col("alert_threshold"))).alias("alert"),
+        F.when(has, months).alias("months_until_exhausted"), F.when(has, days).alias("days_until_exhausted"),
+        F.when(has, exhausted).alias("exhausted_date"))
 
 
 def metrics_table(ledger: DataFrame, budgets: DataFrame, as_of_dates: Sequence[str | date],
