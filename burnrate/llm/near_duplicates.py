@@ -22,10 +22,6 @@ from burnrate.llm.hashing import Words, mix, run_hashes, slices, words_of
 PERMUTATIONS = 64
 BAND_ROWS = 5
 BANDS = 2 * PERMUTATIONS // BAND_ROWS
-#: Documents are compared on their full sets if their signatures suggest a
-#: similarity of at most this much under the one asked for: five standard
-#: deviations of the estimate.
-ESTIMATE_SLACK = 0.18
 
 _FACTORS = (mix(np.arange(1, PERMUTATIONS + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _TERMS = (mix(np.arange(1001, PERMUTATIONS + 1001)) >> np.uint64(32)).astype(np.uint32)
@@ -65,7 +61,7 @@ def _list_column(values: np.ndarray, width: int) -> pa.Array:
 
 
 def _signatures(docs: DataFrame, length: int) -> DataFrame:
-    """Per document: size and two sums of its shingle set, which tell sets apart, band keys and a one-byte sketch."""
+    """Per document: size and two sums of its shingle set, which tell sets apart, and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,12 +78,10 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
                     pa.array(np.array([s[1] for s in sets], dtype=np.uint64).view(np.int64)),
                     pa.array(np.array([s[2] for s in sets], dtype=np.uint64).view(np.int64)),
                     _list_column(keys.view(np.int64), BANDS),
-                    _list_column(mix(table.ravel()).astype(np.uint8).view(np.int8), 2 * PERMUTATIONS),
-                ], names=["id", "n_shingles", "sum1", "sum2", "bands", "sketch"])
+                ], names=["id", "n_shingles", "sum1", "sum2", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(
-        run, f"id {kind}, n_shingles long, sum1 long, sum2 long, bands array<long>, sketch array<tinyint>")
+    return docs.mapInArrow(run, f"id {kind}, n_shingles long, sum1 long, sum2 long, bands array<long>")
 
 
 def _full_sets(docs: DataFrame, length: int) -> DataFrame:
@@ -104,56 +98,54 @@ def _full_sets(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
 
 
-def _likeness(a: str, b: str) -> Column:
-    """Share of equal signature values, as estimated from one byte of each."""
-    equal = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return (equal / F.lit(2.0 * PERMUTATIONS) - F.lit(1 / 256)) / F.lit(255 / 256)
+def _overlap_needed(a: str, b: str, min_percent: int) -> Column:
+    """The smallest intersection that makes sets of these sizes similar enough."""
+    return F.ceil((F.col(a) + F.col(b)) * F.lit(min_percent) / F.lit(100.0 + min_percent) - F.lit(1e-9))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    side = lambda x: texts.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    sketches = lambda x: texts.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"))
-    likely = (pairs.join(sketches("a"), "a").join(sketches("b"), "b")
-              .where(_likeness("sketch_a", "sketch_b") >= min_percent / 100 - ESTIMATE_SLACK).select("a", "b"))
+def _compared(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """``pairs`` (a, b) with both full shingle sets and whether they are similar enough."""
+    for x in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")), x)
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return (likely.join(side("a").drop("sketch_a"), "a").join(side("b").drop("sketch_b"), "b")
-            .where(100 * both >= min_percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b").distinct())
+    return pairs.withColumn("linked", 100 * both >= min_percent * (F.size("set_a") + F.size("set_b") - both))
 
 
-def _links(buckets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame | None:
-    """Links that connect all similar documents which share a bucket.
+def _links(buckets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents which share a bucket.
 
-    Comparing all pairs of a large bucket would be quadratic, so each round
-    compares its members with a few centres only: first its smallest
-    document, then about 16, 256 and so on. Buckets whose members are all
-    connected drop out, and so do those of which every pair has been tried.
-    Any two similar members thus end up in one component.
+    Comparing all pairs of a large bucket would be quadratic. So its members
+    are first compared with its smallest document, the centre, which connects
+    most of them. Members left apart can still be similar to each other: two
+    sets with a large overlap must share one of their first few shingles, in
+    any order that is the same for both. Ordering the centre's shingles last
+    leaves those that only few members have, so only members that share an
+    unusual shingle are compared.
     """
-    links, centres, tried = None, 1, 2
-    state = buckets.withColumn("component", F.col("id"))
-    while True:
-        if centres == 1:
-            middle = state.where(F.col("id") == F.col("smallest"))
-        else:
-            apart = (state.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                     .where(F.col("x") != F.col("y")).select("bucket"))
-            state = state.where(F.col("members") > tried).join(apart, "bucket", "left_semi").checkpoint()
-            if state.isEmpty():
-                return links
-            chance = F.pmod(F.xxhash64("id", F.lit(centres)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-            middle = state.where(chance * F.col("members") < centres)
-            tried = centres
-        other = middle.select("bucket", F.col("id").alias("centre"), F.col("component").alias("centre_component"))
-        pairs = (state.join(other, "bucket")
-                 .where((F.col("id") != F.col("centre")) & (F.col("component") != F.col("centre_component")))
-                 .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
-        found = _confirmed(pairs, texts, min_percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        labels = connected_components(links).withColumnRenamed("node", "id")
-        state = (state.drop("component").join(labels, "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
-        centres *= 16
+    pairs = (buckets.where("id != smallest")
+             .select(F.col("smallest").alias("a"), F.col("id").alias("b")).distinct())
+    first = (F.size("set_b") - F.ceil(F.size("set_b") * F.lit(min_percent / 100) - F.lit(1e-9)) + 1).cast("int")
+    star = _compared(pairs, texts, min_percent).select(
+        "a", "b", "linked", F.size("set_b").alias("n"),
+        F.slice(F.concat(F.array_except("set_b", "set_a"), F.array_intersect("set_b", "set_a")), F.lit(1), first)
+        .alias("leading")).checkpoint()
+    links = star.where("linked").select("a", "b")
+    labels = connected_components(links)
+    for x in ("a", "b"):
+        star = (star.join(labels.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")), x, "left")
+                .withColumn(f"of_{x}", F.coalesce(f"of_{x}", x)))
+    star = star.select("a", F.col("b").alias("id"), "n", "leading", F.col("of_b").alias("component"),
+                       (F.col("of_a") != F.col("of_b")).alias("apart")).checkpoint()
+    member = star.join(star.where("apart").select("a").distinct(), "a", "left_semi")
+    side = lambda rows, x: rows.select("a", F.col("id").alias(f"id_{x}"), F.col("n").alias(f"n_{x}"),
+                                       F.col("component").alias(f"component_{x}"),
+                                       F.posexplode("leading").alias(f"at_{x}", "shingle"))
+    needed = _overlap_needed("n_x", "n_y", min_percent)
+    rest = (side(member.where("apart"), "x").join(side(member, "y"), ["a", "shingle"])
+            .where((F.col("component_x") != F.col("component_y"))
+                   & (F.col("at_x") <= F.col("n_x") - needed) & (F.col("at_y") <= F.col("n_y") - needed))
+            .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct())
+    return links.union(_compared(rest, texts, min_percent).where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -173,15 +165,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = _signatures(docs, shingle_words).checkpoint()
     sets = (rows.where("n_shingles > 0").groupBy("n_shingles", "sum1", "sum2")
-            .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+            .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"))
             .where("first_id is not null").checkpoint())
     banded = sets.select(F.col("first_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = (banded.groupBy("bucket").agg(F.count("id").alias("members"), F.min("id").alias("smallest"))
               .where("members > 1"))
     buckets = banded.join(shared, "bucket").checkpoint()
     wanted = buckets.select("id").distinct()
-    texts = (_full_sets(docs.join(wanted, "id", "left_semi"), shingle_words)
-             .join(sets.select(F.col("first_id").alias("id"), "sketch"), "id").checkpoint())
+    texts = _full_sets(docs.join(wanted, "id", "left_semi"), shingle_words).checkpoint()
     labels = connected_components(_links(buckets, texts, min_percent))
     named = (sets.join(labels, F.col("first_id") == F.col("node"), "left")
              .select("n_shingles", "sum1", "sum2", F.coalesce("component", "first_id").alias("component")))
