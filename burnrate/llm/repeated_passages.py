@@ -15,12 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnrate.llm.hashing import Words, run_hashes, slices, words_of
 
 ANCHOR_WORDS = 5
+#: Runs with an anchor of more occurrences than this are dealt over several tasks.
+BUSY = 100_000
+SALTS = 64
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,7 +72,11 @@ def _members(lists: pa.Array, i: int) -> np.ndarray:
 
 
 def _suspects(docs: DataFrame, length: int) -> DataFrame:
-    """The runs whose anchor is in the document's list ``shared``: hash and, against collisions, part of the anchor."""
+    """The runs whose anchor is in the document's list ``shared``.
+
+    Gives their hash, against collisions also part of the anchor, and
+    whether the anchor is in the list ``busy``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,14 +88,16 @@ def _suspects(docs: DataFrame, length: int) -> DataFrame:
                 hit = np.concatenate([np.isin(anchor[cut[i]:cut[i + 1]], _members(batch.column("shared"), at + i))
                                       for i in range(to - at)])
                 begin, anchor = begin[hit], anchor[hit]
+                busy = batch.column("busy").slice(at, to - at).flatten().to_numpy().view(np.uint64)
                 text = np.searchsorted(words.first, begin, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(at, to - at).take(pa.array(text)),
                      _signed(run_hashes(words.hashes, begin, begin + length)),
-                     pa.array((anchor >> np.uint64(32)).astype(np.uint32).view(np.int32))],
-                    names=["id", "run", "check"])
+                     pa.array((anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array(np.isin(anchor, busy))],
+                    names=["id", "run", "check", "busy"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, run long, check int")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, run long, check int, busy boolean")
 
 
 def _cut(docs: DataFrame, length: int) -> DataFrame:
@@ -126,7 +135,7 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             run_words: int = 13) -> DataFrame:
+                             run_words: int = 13, busy: int = BUSY) -> DataFrame:
     """Remove every word in a run of ``run_words`` words that also starts in a document with a smaller id.
 
     Runs are judged on the input, not on what is left of it. Returns one row
@@ -137,13 +146,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    several = lambda rows, *key: (rows.groupBy(*key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                                  .where("first_id < last_id"))
     anchors = _anchors(docs, run_words)
-    shared = (anchors.join(several(anchors, "anchor").select("anchor"), "anchor", "left_semi")
-              .groupBy("id").agg(F.collect_set("anchor").alias("shared")))
-    suspects = _suspects(docs.join(shared, "id", "left").select("id", "text", "shared"), run_words)
-    repeated = (suspects.join(several(suspects, "run", "check"), ["run", "check"]).where("id > first_id")
-                .groupBy("id").agg(F.collect_set("run").alias("repeated")))
+    several = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = (anchors.join(several, "anchor").groupBy("id")
+              .agg(F.collect_set("anchor").alias("shared"),
+                   F.collect_set(F.when(F.col("n") > busy, F.col("anchor"))).alias("busy")))
+    suspects = (_suspects(docs.join(shared, "id", "left").select("id", "text", "shared", "busy"), run_words)
+                .withColumn("salt", F.when(F.col("busy"), F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).otherwise(-1)))
+    # Each salt's documents are compared with the first of them, then these first ones with each other.
+    dealt = suspects.withColumn("first_id", F.min("id").over(Window.partitionBy("run", "check", "salt")))
+    firsts = (dealt.where(F.when(F.col("salt") >= 0, F.col("id") == F.col("first_id"))).select("id", "run", "check").distinct()
+              .withColumn("first_id", F.min("id").over(Window.partitionBy("run", "check"))))
+    repeated = (dealt.select("id", "run", "first_id").union(firsts.select("id", "run", "first_id"))
+                .where("id > first_id").groupBy("id").agg(F.collect_set("run").alias("repeated")))
     return (_cut(docs.join(repeated, "id", "left").select("id", "text", "repeated"), run_words)
             .withColumnRenamed("id", id_col))
