@@ -8,11 +8,16 @@ Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnrate.llm.exact_duplicates import exact_duplicates
+from burnrate.llm.kd_shards import kd_shards
 from burnrate.llm.near_duplicates import near_duplicates
 from burnrate.llm.repeated_passages import remove_repeated_passages
-from burnrate.session import ensure_checkpoint_dir
+from burnrate.llm.secret_scan import scan_secrets
+from burnrate.llm.source_mixing import mix_sources
+from burnrate.llm.web_archive import read_packages, write_packages
+from burnrate.session import ensure_checkpoint_dir, work_dir
 from burnrate.sources.tables import read_table
 
 
@@ -34,3 +39,28 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts and digest of each document once passages of earlier documents are cut out."""
     return remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document enters a mix of 150 % of all words, with sources weighted 3, 1, 2 in turn."""
+    return mix_sources(_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents in eight shards of equal bytes, grouped by language and length."""
+    shards = kd_shards(_table(spark, tables_dir, "documents"), ["lang", "n_chars"], shards=8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages written to packaged archives, as the archives' records list them."""
+    pages = _table(spark, tables_dir, "pages")
+    records = read_packages(write_packages(pages, work_dir(spark, "archives")))
+    return records.select(F.col("record").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold passwords, access keys and long hexadecimal strings, encoded ones included."""
+    return scan_secrets(_table(spark, tables_dir, "documents"))
