@@ -115,37 +115,40 @@ def _links(buckets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents which share a bucket.
 
     Comparing all pairs of a large bucket would be quadratic. So its members
-    are first compared with its smallest document, the centre, which connects
-    most of them. Members left apart can still be similar to each other: two
-    sets with a large overlap must share one of their first few shingles, in
-    any order that is the same for both. Ordering the centre's shingles last
-    leaves those that only few members have, so only members that share an
-    unusual shingle are compared.
+    are first compared with its smallest document, which connects most of
+    them. Members left apart can still be similar to each other: two sets
+    with a large overlap must share one of their first few shingles, in any
+    order that is the same for both. With rare shingles first, and those of
+    the group's first document last, only members that share an unusual
+    shingle are compared.
     """
-    pairs = (buckets.where("id != smallest")
-             .select(F.col("smallest").alias("a"), F.col("id").alias("b")).distinct())
-    first = (F.size("set_b") - F.ceil(F.size("set_b") * F.lit(min_percent / 100) - F.lit(1e-9)) + 1).cast("int")
-    star = _compared(pairs, texts, min_percent).select(
-        "a", "b", "linked", F.size("set_b").alias("n"),
-        F.slice(F.concat(F.array_except("set_b", "set_a"), F.array_intersect("set_b", "set_a")), F.lit(1), first)
-        .alias("leading")).checkpoint()
-    links = star.where("linked").select("a", "b")
+    pairs = buckets.where("id != smallest").select(F.col("smallest").alias("a"), F.col("id").alias("b")).distinct()
+    links = _compared(pairs, texts, min_percent).where("linked").select("a", "b").checkpoint()
     labels = connected_components(links)
-    for x in ("a", "b"):
-        star = (star.join(labels.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")), x, "left")
-                .withColumn(f"of_{x}", F.coalesce(f"of_{x}", x)))
-    star = star.select("a", F.col("b").alias("id"), "n", "leading", F.col("of_b").alias("component"),
-                       (F.col("of_a") != F.col("of_b")).alias("apart")).checkpoint()
-    member = star.join(star.where("apart").select("a").distinct(), "a", "left_semi")
-    side = lambda rows, x: rows.select("a", F.col("id").alias(f"id_{x}"), F.col("n").alias(f"n_{x}"),
-                                       F.col("component").alias(f"component_{x}"),
-                                       F.posexplode("leading").alias(f"at_{x}", "shingle"))
+    of = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
+    members = (buckets.select("id", "smallest").distinct().join(of("id"), "id", "left").join(of("smallest"), "smallest", "left")
+               .select(F.coalesce("of_smallest", "smallest").alias("a"), F.col("id").alias("b"), F.coalesce("of_id", "id").alias("component"))
+               .distinct().checkpoint())
+    split = members.where("component != a").select("a").distinct()
+    first = (F.size("set_b") - F.ceil(F.size("set_b") * F.lit(min_percent / 100) - F.lit(1e-9)) + 1).cast("int")
+    members = (_compared(members.where("a != b").join(split, "a", "left_semi"), texts, min_percent)
+               .select("a", "b", "component", "linked", F.size("set_b").alias("n"), first.alias("first"),
+                       F.array_except("set_b", "set_a").alias("own"),
+                       F.slice(F.array_intersect("set_b", "set_a"), F.lit(1), first).alias("common")).checkpoint())
+    own = members.select("a", "b", F.explode("own").alias("shingle"))
+    ranked = (own.join(own.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("uses")), ["a", "shingle"]).groupBy("a", "b")
+              .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle")))["shingle"].alias("rare")))
+    leading = F.slice(F.concat(F.coalesce("rare", F.array().cast("array<bigint>")), "common"), F.lit(1), F.col("first"))
+    members = members.join(ranked, ["a", "b"], "left").withColumn("leading", leading)
+    side = lambda rows, x: rows.select("a", F.col("b").alias(f"id_{x}"), F.col("n").alias(f"n_{x}"),
+                                       F.col("component").alias(f"component_{x}"), F.posexplode("leading").alias(f"at_{x}", "shingle"))
     needed = _overlap_needed("n_x", "n_y", min_percent)
-    rest = (side(member.where("apart"), "x").join(side(member, "y"), ["a", "shingle"])
+    rest = (side(members.where("component != a and not linked"), "x").join(side(members, "y"), ["a", "shingle"])
             .where((F.col("component_x") != F.col("component_y"))
                    & (F.col("at_x") <= F.col("n_x") - needed) & (F.col("at_y") <= F.col("n_y") - needed))
             .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct())
-    return links.union(_compared(rest, texts, min_percent).where("linked").select("a", "b"))
+    return (links.union(members.where("linked").select("a", "b"))
+            .union(_compared(rest, texts, min_percent).where("linked").select("a", "b")).distinct().checkpoint())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
