@@ -93,11 +93,11 @@ def _suspects(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(at, to - at).take(pa.array(text)),
                      _signed(run_hashes(words.hashes, begin, begin + length)),
-                     pa.array((anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array((anchor >> np.uint64(48)).astype(np.uint16).view(np.int16)),
                      pa.array(np.isin(anchor, busy))],
                     names=["id", "run", "check", "busy"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, run long, check int, busy boolean")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, run long, check smallint, busy boolean")
 
 
 def _cut(docs: DataFrame, length: int) -> DataFrame:
