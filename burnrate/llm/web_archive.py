@@ -186,6 +186,7 @@ def read_packages(packages: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
                 found.append(record)
             yield pa.RecordBatch.from_pylist(found, schema=pa.schema(fields))
 
-    return (packages.select("path").mapInArrow(locate, "path string, start long, length long").repartition("path", "start")
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given as a number, small rows are not merged into few tasks
+    return (packages.select("path").mapInArrow(locate, "path string, start long, length long").repartition(tasks, "path", "start")
             .mapInArrow(fetch, "record string, url string, record_type string, payload_digest string, payload_bytes long, "
                                "refers_to string, payload binary"))
