@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnrate.llm.decontamination import benchmark_passages
 from burnrate.llm.exact_duplicates import exact_duplicates
 from burnrate.llm.kd_shards import kd_shards
 from burnrate.llm.near_duplicates import near_duplicates
 from burnrate.llm.repeated_passages import remove_repeated_passages
 from burnrate.llm.secret_scan import scan_secrets
 from burnrate.llm.source_mixing import mix_sources
+from burnrate.llm.toxicity import ToxicityModel, held_out, score_toxicity, train_toxicity
 from burnrate.llm.web_archive import read_packages, write_packages
 from burnrate.session import ensure_checkpoint_dir, work_dir
 from burnrate.sources.tables import read_table
@@ -64,3 +66,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold passwords, access keys and long hexadecimal strings, encoded ones included."""
     return scan_secrets(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """Trained on the labels of four fifths of the documents."""
+    labels = _table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    return train_toxicity(_table(spark, tables_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, and whether its label was held out of training."""
+    scores = score_toxicity(_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items."""
+    return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
