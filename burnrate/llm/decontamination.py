@@ -154,7 +154,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     table = np.zeros((len(vocabulary), size))
     spread(own, table)
     table *= max(1.0, total / len(items))  # items weigh as much as the corpus, so that none falls outside the space
-    parts = docs.mapInArrow(sketch, "term long, part array<double>").select("term", F.posexplode("part").alias("place", "x"))
+    # Each task sends one table, so their number is held to what runs at once.
+    parts = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(sketch, "term long, part array<double>").select("term", F.posexplode("part").alias("place", "x"))
     sums = parts.groupBy("term", "place").agg(F.sum("x").alias("x")).groupBy("term").agg(F.array_sort(F.collect_list(F.struct("place", "x")))["x"].alias("x"))
     for row in sums.toLocalIterator():
         table[row["term"]] += row["x"]
