@@ -49,8 +49,10 @@ def amount_from_trimmed(t: Column) -> Column:
 
 
 def loose_number(col: Column) -> Column:
-    """Read trimmed text as a number; anything unparsable reads as 0."""
-    return F.coalesce(trim_all(col).try_cast("double"), F.lit(0.0))
+    """Read trimmed text as a plain decimal number; anything else, ``NaN`` and ``12f`` included, reads as 0."""
+    text = trim_all(col)
+    plain = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$")
+    return F.coalesce(F.when(plain, text.try_cast("double")), F.lit(0.0))
 
 
 def round4(col: Column) -> Column:

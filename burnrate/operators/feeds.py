@@ -93,7 +93,8 @@ def invoice_product_lines(summaries: DataFrame) -> DataFrame:
              .select("invoice_uuid", F.lit(UNEXPLAINED).alias("product"),
                      (F.col("gross") - F.col("line_sum")).alias("amount"))
              .filter(F.abs(F.col("amount")) > REMAINDER_TOLERANCE))
-    return lines.unionByName(other)
+    # An item may itself carry the remainder's name.
+    return lines.unionByName(other).groupBy("invoice_uuid", "product").agg(F.sum("amount").alias("amount"))
 
 
 def _month_date(period: Column) -> Column:

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burnrate.session import ensure_checkpoint_dir
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -55,12 +57,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """A 1-based row number over the whole DataFrame without a single-task window.
 
     Rows are range-partitioned on ``order`` so partition i holds the i-th
-    slice of the order; each partition numbers its rows locally, and a
+    slice of the order. They are written once with their partition's number,
+    because Spark may choose other slices when it computes them again.
+    Each partition numbers its rows locally, and a
     running sum of the per-partition counts (one row per partition, so the
     broadcast is bounded by the partition count) supplies the offsets.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

@@ -331,9 +331,10 @@ def filter_line_items(spark: SparkSession, tables_dir: str, include_refunds_cred
 
 def aws_breakdown(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAULT_METRIC,
                   granularity: str = "DAILY", group_by: tuple[str, ...] = ("LINKED_ACCOUNT", "TAG:team"),
-                  include_refunds_credits: bool = False) -> DataFrame:
-    """One AWS metric per period and up to two keys."""
-    return aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits)
+                  include_refunds_credits: bool = False, start: str | None = None, end: str | None = None) -> DataFrame:
+    """One AWS metric per period and up to two keys, for usage days in ``[start, end)``."""
+    return aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits,
+                             start=start, end=end)
 
 
 def aws_daily_spend(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAULT_METRIC,
@@ -535,9 +536,12 @@ def gcp_cost_query(spark: SparkSession, tables_dir: str, period: str = "2026-05"
 
 def aws_cost_query(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAULT_METRIC,
                    granularity: str = "MONTHLY", group_by: tuple[str, ...] = ("SERVICE", "TAG:team"),
-                   include_refunds_credits: bool = True, out_dir: str | None = None) -> DataFrame:
+                   include_refunds_credits: bool = True, out_dir: str | None = None,
+                   start: str | None = None, end: str | None = None, tags: dict[str, list[str]] | None = None,
+                   dimensions: dict[str, list[str]] | None = None) -> DataFrame:
     """Ad-hoc AWS question: filter, break down per month, export CSV, rank totals by share."""
-    rows = aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits)
+    rows = aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits,
+                             tags, dimensions, start, end)
     rows = rf.stage_any(spark, rows, out_dir or work_dir(spark, "aws-query"), "breakdown")
     keys = [(k, f"key{i}") for i, k in enumerate(group_by, start=1)]
     path = f"{out_dir or work_dir(spark, 'aws-query-csv')}/breakdown.csv"
@@ -668,8 +672,9 @@ def gcp_export_stream_spend(spark: SparkSession, tables_dir: str, out_dir: str |
     source = _gcp_export(spark, tables_dir)
     table = f"{work}/daily"
     gstream.init_daily_table(spark, table)
-    query = gstream.start_export_stream(spark, tables_dir, source.schema, table, f"{work}/checkpoint", work,
-                                        file_glob="gcp_billing_export*.parquet",
+    # The pattern fits a table of one file as well as a folder of part files.
+    query = gstream.start_export_stream(spark, f"{tables_dir.rstrip('/')}/gcp_billing_export*.parquet", source.schema,
+                                        table, f"{work}/checkpoint", work,
                                         max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return gstream.read_daily_table(spark, table)

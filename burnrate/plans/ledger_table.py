@@ -37,6 +37,11 @@ def write_ledger(df: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+def create_ledger(df: DataFrame, path: str) -> None:
+    """Write a new ledger table; one that exists stays as it is."""
+    _with_month(df).write.mode("ignore").partitionBy(*PARTITION_COLUMNS).parquet(path)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger rows; filters on provider and date prune partitions."""
     return spark.read.schema(_TABLE_SCHEMA).parquet(path).select(

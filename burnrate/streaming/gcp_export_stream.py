@@ -35,8 +35,8 @@ def start_export_stream(spark: SparkSession, export_dir: str, schema: StructType
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the daily table at ``table_path``.
 
-    ``export_dir`` is the folder the export files land in (``file_glob``
-    picks them out of it). The table must exist (``init_daily_table``); its
+    ``export_dir`` is the folder the export files land in, or a pattern for
+    folders and files (``file_glob`` picks file names out of it). The table must exist (``init_daily_table``); its
     rows are ledger rows of provider gcp in USD.
     """
     reader = spark.readStream.schema(schema)
@@ -59,11 +59,11 @@ def start_export_stream(spark: SparkSession, export_dir: str, schema: StructType
 
 
 def init_daily_table(spark: SparkSession, table_path: str) -> None:
-    """Create the empty maintained daily table."""
+    """Create the empty maintained daily table, unless it is there already."""
     empty = spark.range(0).select(F.lit("gcp").alias("provider"), F.lit(None).cast("date").alias("date"),
                                   F.lit(None).cast("string").alias("service"),
                                   F.lit(None).cast("decimal(38,9)").alias("amount"), F.lit("USD").alias("currency"))
-    lt.write_ledger(empty, table_path)
+    lt.create_ledger(empty, table_path)
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
