@@ -10,6 +10,9 @@ defaults reproduce the standard report (as of 2026-05-10, refresh day
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,9 @@ from burnrate.sources.tables import read_ledger_table, read_table
 
 REPORT_AS_OF = "2026-05-10"
 REFRESH_TODAY = "2026-06-20"
+WORKLOAD_VIEWS = ("gcp", "gcp-projects", "aws")
+
+_log = logging.getLogger(__name__)
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,15 +138,23 @@ def monthly_snapshots(spark: SparkSession, tables_dir: str, report_date: str = R
     return met.monthly_snapshots(_ledger(spark, tables_dir), _budgets(spark, tables_dir), report_date)
 
 
-def budget_alerts(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Alert lines and the digest message for providers over threshold."""
+def budget_alerts(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
+                  out_dir: str | None = None) -> DataFrame:
+    """Alert lines and the digest for providers over threshold; the digest goes to the folder ``alerts``."""
+    out = out_dir or work_dir(spark, "budget-alerts")
     m = met.metrics_table(_ledger(spark, tables_dir), _budgets(spark, tables_dir), [as_of])
-    return met.budget_alerts(m)
+    alerts = rf.stage_any(spark, met.budget_alerts(m), out, "messages")
+    rep.deliver_alerts(spark, alerts, f"{out}/alerts")
+    return alerts
 
 
-def report_lines(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Workbook figures per provider as a long table."""
-    return met.report_lines(_metrics(spark, tables_dir, as_of))
+def report_lines(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF,
+                 out_dir: str | None = None) -> DataFrame:
+    """Workbook figures per provider as a long table, also written as CSV to the folder ``report_lines``."""
+    out = out_dir or work_dir(spark, "report-lines")
+    lines = rf.stage_any(spark, met.report_lines(_metrics(spark, tables_dir, as_of)), out, "lines")
+    rep.write_report_lines(lines, as_of, f"{out}/report_lines")
+    return lines
 
 
 # --- workload cost store and report -------------------------------------------
@@ -423,12 +437,18 @@ def covering_month_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ledger_table(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """A ledger table initialised from the stored ledger snapshot."""
+    """The ledger table of a work folder, begun from the stored snapshot if the folder has none yet."""
     path = f"{work}/ledger"
-    lt.write_ledger(_ledger(spark, tables_dir), path)
+    lt.create_ledger(_ledger(spark, tables_dir), path)
     return path
 
 
+def _report_counts(spark: SparkSession, counts: dict[str, int], work: str) -> None:
+    """Add one line with a refresh's row counts to the folder ``refresh_counts``."""
+    (_count_row(spark, **counts).withColumn("refreshed_at", F.current_timestamp())
+     .write.mode("append").json(f"{work}/refresh_counts"))
+
+
 def _count_row(spark: SparkSession, **counts: int) -> DataFrame:
     return spark.range(1).select(*[F.lit(int(v)).cast("bigint").alias(n) for n, v in counts.items()])
 
@@ -443,22 +463,24 @@ def gcp_spend_refresh(spark: SparkSession, tables_dir: str, start: str = "2026-0
 
 
 def aws_spend_refresh(spark: SparkSession, tables_dir: str, start: str = "2026-04-01",
-                      end: str = "2026-07-01") -> DataFrame:
-    """Refresh the AWS window of the ledger table; returns the new ledger."""
-    work = work_dir(spark, "aws-refresh")
+                      end: str = "2026-07-01", out_dir: str | None = None) -> DataFrame:
+    """Refresh the AWS window of the ledger table and report the row counts; returns the new ledger."""
+    work = out_dir or work_dir(spark, "aws-refresh")
     path = _ledger_table(spark, tables_dir, work)
-    rf.replace_window(spark, path, _aws_feed(spark, tables_dir, start, end), ["aws"], start, end, work)
+    counts = rf.replace_window(spark, path, _aws_feed(spark, tables_dir, start, end), ["aws"], start, end, work)
+    _report_counts(spark, counts, work)
     return lt.read_ledger(spark, path)
 
 
-def digitalocean_spend_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the DigitalOcean months covered by the current invoices; returns the new ledger."""
-    work = work_dir(spark, "do-refresh")
+def digitalocean_spend_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the DigitalOcean months covered by the current invoices and report the row counts; returns the new ledger."""
+    work = out_dir or work_dir(spark, "do-refresh")
     path = _ledger_table(spark, tables_dir, work)
     fresh = rf.stage(spark, _do_feed(spark, tables_dir), work, "do")
-    window = rf.covering_window(fresh)
+    window, counts = rf.covering_window(fresh), {"removed": 0, "added": 0}
     if window is not None:
-        rf.replace_window(spark, path, fresh, ["digitalocean"], window[0], window[1], work)
+        counts = rf.replace_window(spark, path, fresh, ["digitalocean"], window[0], window[1], work)
+    _report_counts(spark, counts, work)
     return lt.read_ledger(spark, path)
 
 
@@ -523,10 +545,15 @@ def export_breakdown_csv(spark: SparkSession, tables_dir: str, out_dir: str | No
     return bd.read_breakdown_csv(spark, path)
 
 
-def gcp_cost_query(spark: SparkSession, tables_dir: str, period: str = "2026-05", project_like: str = "%scale%",
-                   group_by: tuple[str, ...] = ("project", "sku"), out_dir: str | None = None) -> DataFrame:
-    """Ad-hoc GCP question: filter, break down per day, export CSV, rank key totals by share."""
-    rows = gcp.gcp_breakdown(_gcp_export(spark, tables_dir), group_by, period=period, project_like=project_like)
+def gcp_cost_query(spark: SparkSession, tables_dir: str, period: str | None = "2026-05",
+                   project_like: str | None = "%scale%", group_by: tuple[str, ...] = ("project", "sku"),
+                   out_dir: str | None = None, **filters) -> DataFrame:
+    """Ad-hoc GCP question: filter, break down per day, export CSV, rank key totals by share.
+
+    ``filters`` are those of ``gcp_breakdown``: start and end (with period
+    None), projects, label_key, label_val and label_source.
+    """
+    rows = gcp.gcp_breakdown(_gcp_export(spark, tables_dir), group_by, period=period, project_like=project_like, **filters)
     rows = rf.stage_any(spark, rows, out_dir or work_dir(spark, "gcp-query"), "breakdown")
     keys = [(k, f"key{i}") for i, k in enumerate(group_by, start=1)]
     path = f"{out_dir or work_dir(spark, 'gcp-query-csv')}/breakdown.csv"
@@ -561,11 +588,12 @@ def spend_report_run(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
 def dashboard_document(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """The nested dashboard JSON: one document per provider plus the totals document."""
     ledger, budgets = _ledger(spark, tables_dir), _budgets(spark, tables_dir)
-    metrics = met.provider_metrics(ledger, budgets, as_of)
-    weekly = met.weekly_series(ledger, as_of).unionByName(met.amortized_weekly_series(ledger, as_of))
-    return rep.dashboard_documents(metrics, met.monthly_forecast_series(ledger, as_of), weekly,
+    daily = rf.stage_any(spark, met.daily_totals(ledger), work_dir(spark, "dashboard"), "daily")
+    metrics = met.provider_metrics(ledger, budgets, as_of, daily)
+    weekly = met.weekly_series(ledger, as_of, daily).unionByName(met.amortized_weekly_series(ledger, as_of, daily))
+    return rep.dashboard_documents(metrics, met.monthly_forecast_series(ledger, as_of, daily), weekly,
                                    met.service_breakdown(ledger, as_of), met.portfolio_totals(metrics),
-                                   met.monthly_snapshots(ledger, budgets, as_of))
+                                   met.monthly_snapshots(ledger, budgets, as_of, daily))
 
 
 def scheduled_refresh(spark: SparkSession, tables_dir: str, today: str = REFRESH_TODAY,
@@ -581,7 +609,8 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str, today: str = REFRESH
 
 def workload_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nested workload report: one JSON document per view."""
-    return rep.workload_documents(_workload_rows(spark, tables_dir))
+    rows = rf.stage_any(spark, _workload_rows(spark, tables_dir), work_dir(spark, "workload-document"), "rows")
+    return rep.workload_documents(rows)
 
 
 def _fresh_view(spark: SparkSession, tables_dir: str, view: str, start: str, end: str) -> DataFrame:
@@ -604,12 +633,16 @@ def refresh_workload_window(spark: SparkSession, tables_dir: str, view: str = "g
 
 
 def workload_collect_refresh(spark: SparkSession, tables_dir: str, today: str = REFRESH_TODAY,
-                             out_dir: str | None = None) -> DataFrame:
-    """Daily workload refresh: collect three views for the recent window, merge, store, report."""
-    work = out_dir or work_dir(spark, "workload-refresh")
+                             out_dir: str | None = None, collect: Sequence[str] = WORKLOAD_VIEWS) -> DataFrame:
+    """Daily workload refresh: collect views for the recent window, merge, store, report.
+
+    Views left out of ``collect`` keep their stored rows; with none, only the
+    report is built again. Each run writes a folder of its own below ``out_dir``.
+    """
+    work = rf.run_dir(out_dir) if out_dir else work_dir(spark, "workload-refresh")
     start, end = rf.refresh_window(today)
     merged = _workload_rows(spark, tables_dir).select(*ws.WORKLOAD_COLUMNS)
-    for view in ("gcp", "gcp-projects", "aws"):
+    for view in collect:
         merged = led.refresh_workload_window(merged, _fresh_view(spark, tables_dir, view, start, end),
                                              view, start, end)
     merged = rf.stage_any(spark, merged, work, "merged")
@@ -646,13 +679,17 @@ def rollup_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_drop_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import every landed file, in landing order, into the ledger table; returns the ledger."""
+    """Import every landed file, in landing order, into the ledger table; returns the ledger.
+
+    A file that cannot be imported stops the import. It is logged and listed
+    in the folder ``failed``; the files before it stay merged.
+    """
     work = out_dir or work_dir(spark, "ingest")
     path = _ledger_table(spark, tables_dir, work)
     try:
         drop.ingest_into_table(spark, _landed(spark, tables_dir), path, work)
-    except drop.ImportFailed:
-        pass
+    except drop.ImportFailed as stopped:
+        _log.warning("%s", stopped)
     return lt.read_ledger(spark, path)
 
 

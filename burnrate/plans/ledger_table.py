@@ -31,15 +31,20 @@ def _with_month(df: DataFrame) -> DataFrame:
     return as_ledger(df).withColumn("month", F.date_format("date", "yyyy-MM"))
 
 
+def _by_partition(df: DataFrame) -> DataFrame:
+    """Rows dealt by table partition for a write; large partitions are split over several tasks."""
+    return _with_month(df).hint("rebalance", *PARTITION_COLUMNS)
+
+
 def write_ledger(df: DataFrame, path: str) -> None:
     """Write a complete ledger as a new table (the path must not exist)."""
-    (_with_month(df).repartition(*PARTITION_COLUMNS)
+    (_by_partition(df)
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def create_ledger(df: DataFrame, path: str) -> None:
     """Write a new ledger table; one that exists stays as it is."""
-    _with_month(df).write.mode("ignore").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    _by_partition(df).write.mode("ignore").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +101,7 @@ def rewrite_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
     wanted = F.lit(False)
     for p, m in parts:
         wanted = wanted | ((F.col("provider") == p) & (F.col("month") == m))
-    (_with_month(new_rows).filter(wanted).repartition(*PARTITION_COLUMNS)
+    (_by_partition(new_rows).filter(wanted)
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(staging))
     staged = spark.read.schema(_TABLE_SCHEMA).parquet(staging)
     filled = {(r["provider"], r["month"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
@@ -130,7 +135,7 @@ def replace_ledger(spark: SparkSession, path: str, rows: DataFrame, staging: str
     The new ledger is staged first; a failure before the swap leaves the
     old table as it was. A path with no table yet simply receives the rows.
     """
-    (_with_month(rows).repartition(*PARTITION_COLUMNS)
+    (_by_partition(rows)
      .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(staging))
     suffix = uuid.uuid4().hex[:12]
     table, staged = f"burnrate_ledger_{suffix}", f"burnrate_staged_{suffix}"

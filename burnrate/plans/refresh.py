@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from burnrate.operators.ledger import as_ledger
 from burnrate.plans import ledger_table as lt
 
 
+def run_dir(out_dir: str) -> str:
+    """A new folder for one run's output; in name order the latest run comes last."""
+    return f"{out_dir.rstrip('/')}/run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def stage(spark: SparkSession, rows: DataFrame, work: str, name: str) -> DataFrame:
     """Write rows once under the work folder and read them back (cuts lineage)."""
     path = f"{work}/{name}-{uuid.uuid4().hex[:8]}"

@@ -56,6 +56,13 @@ def deliver_alerts(spark: SparkSession, alerts: DataFrame, outbox: str) -> bool:
     return True
 
 
+def write_report_lines(lines: DataFrame, as_of: str, path: str) -> None:
+    """Write the workbook lines as one CSV file per report date; a rerun replaces its own date."""
+    (lines.withColumn("as_of", F.lit(as_of).cast("date")).coalesce(1).sortWithinPartitions("as_of", "provider", "seq")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("as_of").option("header", True).csv(path))
+
+
 def _write_keyed(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(path))
@@ -96,9 +103,7 @@ def spend_report_run(spark: SparkSession, ledger: DataFrame, budgets: DataFrame,
                                spark.read.parquet(f"{tables}/monthly_snapshots").filter(F.col("as_of") == a))
     docs.withColumn("as_of", a).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("as_of").json(f"{out_dir}/dashboard")
-    lines = met.report_lines(metrics)
-    (lines.withColumn("as_of", a).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").option("header", True).csv(f"{out_dir}/report_lines"))
+    write_report_lines(met.report_lines(metrics), as_of, f"{out_dir}/report_lines")
     deliver_alerts(spark, met.budget_alerts(metrics.withColumn("projected_total", F.col("burn"))),
                    f"{out_dir}/alerts")
     n_weeks = spark.read.parquet(f"{tables}/weekly_series").filter(F.col("as_of") == a) \

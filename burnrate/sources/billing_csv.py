@@ -103,7 +103,8 @@ def header_bindings(lines: DataFrame, profiles: Mapping[str, dict] = PROFILES) -
     """
     headers = (lines.filter((F.col("line_no") == 1) & F.col("folder").isin(list(profiles)))
                .select("file_id", "folder",
-                       F.posexplode(F.transform(csv_cells(F.col("line")), _normalize_header)).alias("pos", "name")))
+                       F.posexplode(F.transform(csv_cells(F.regexp_replace("line", r"^\x{FEFF}", "")), _normalize_header))
+                       .alias("pos", "name")))
     last = headers.groupBy("file_id", "folder", "name").agg((F.max("pos") + 1).cast("int").alias("position"))
     aliases = F.broadcast(alias_table(lines.sparkSession, profiles))
     matched = last.join(aliases, (last["folder"] == aliases["folder"]) & (last["name"] == aliases["alias"]))

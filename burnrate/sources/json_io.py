@@ -10,7 +10,7 @@ SPEND_JSON_SCHEMA = "date date, service string, amount decimal(28,9), currency s
 BUDGET_JSON_SCHEMA = "provider string, year int, annualBudget double, currency string, alertThreshold double"
 
 
-def write_spend_json(ledger: DataFrame, path: str, partitions: int = 8) -> None:
+def write_spend_json(ledger: DataFrame, path: str) -> None:
     """Write ledger records as JSON lines in ``provider=<id>`` folders, ordered by (date, service).
 
     An empty service is left out of its record. Range partitioning keeps
@@ -20,7 +20,7 @@ def write_spend_json(ledger: DataFrame, path: str, partitions: int = 8) -> None:
     records = ledger.select("provider", F.date_format("date", "yyyy-MM-dd").alias("date"),
                             F.when(F.col("service") != "", F.col("service")).alias("service"),
                             F.col("amount").cast("decimal(28,9)").alias("amount"), "currency")
-    (records.repartitionByRange(partitions, "provider", "date", "service")
+    (records.repartitionByRange("provider", "date", "service")
      .sortWithinPartitions("provider", "date", "service")
      .write.mode("errorifexists").partitionBy("provider").json(path))
 

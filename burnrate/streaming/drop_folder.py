@@ -77,9 +77,9 @@ def ingest_into_table(spark: SparkSession, lines: DataFrame, ledger_path: str, w
                       profiles: Mapping[str, dict] = csv.PROFILES) -> dict[str, int]:
     """Import landed lines into the ledger table; record rejects and merged files.
 
-    Rejected amount lines go to ``<work>/rejected`` and merged files to the
-    ``<work>/archive`` manifest, both keyed by batch so a replay overwrites
-    its own batch. Raises ``ImportFailed`` after merging the files that
+    Rejected amount lines go to ``<work>/rejected``, merged files to the
+    ``<work>/archive`` manifest and a failing file to ``<work>/failed``, all
+    keyed by batch so a replay overwrites its own batch. Raises ``ImportFailed`` after merging the files that
     precede a failing one.
     """
     tag = str(batch_id if batch_id is not None else uuid.uuid4().hex[:12])
@@ -90,7 +90,7 @@ def ingest_into_table(spark: SparkSession, lines: DataFrame, ledger_path: str, w
         {"incoming": 0, "added": 0, "updated": 0}
     rejected = parsed.filter(F.col("amount_idx").isNotNull() & F.col("amount").isNull()).select(
         "file_id", "line_no", "amount_text")
-    for name, df in (("rejected", rejected), ("archive", merged)):
+    for name, df in (("rejected", rejected), ("archive", merged), ("failed", failed)):
         (df.withColumn("batch", F.lit(tag)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{work}/{name}"))
     bad = failed.collect()
