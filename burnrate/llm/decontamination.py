@@ -3,8 +3,11 @@
 Documents are cut into passages, each described by the TF-IDF weights of the
 benchmark's words. A randomised singular value decomposition over all
 passages gives a small space in which passages and benchmark items are
-compared by cosine. Candidates count if most of the item's words stand there
-in order; looser matches must also contain the item's answer.
+compared by cosine. Its random projection adds each passage, with a random
+sign, to one of a few sums; being linear, it needs no weights beforehand, so
+one pass gives both the word counts and the projection. Candidates count if
+most of the item's words stand there in order; looser matches must also
+contain the item's answer.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnrate.llm.hashing import Words, slices, text_bytes, words_of
+from burnrate.llm.hashing import Words, mix, slices, text_bytes, words_of
 
 MAX_ITEMS = 100_000
 MAX_DIMENSIONS = 512
+#: Bounds the table of words by dimensions that every task holds.
+MAX_CELLS = 32 << 20
 #: Words in more than this share of passages say nothing about a passage.
 COMMON = 0.05
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -66,21 +71,23 @@ class _Passages:
         code, self.times = np.unique(code, return_counts=True)
         self.passage, self.term = code // len(vocabulary), code % len(vocabulary)
 
-    def vectors(self, weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of the passages with any weight, their latent vectors, and which entries count, with weights of norm one."""
+    def vectors(self, weights: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the passages with any weight, and their latent vectors."""
         value = np.sqrt(self.times) * weights[self.term]
         keep = np.flatnonzero(value)
         numbers, starts = np.unique(self.passage[keep], return_index=True)
         if not len(numbers):
-            return numbers, np.zeros((0, basis.shape[1])), np.zeros(0)
+            return numbers, np.zeros((0, basis.shape[1]), dtype=np.float32)
         value = value[keep]
-        norm = np.sqrt(np.add.reduceat(value ** 2, starts))
-        value = value / np.repeat(norm, np.diff([*starts, len(keep)]))
-        out = np.concatenate([np.add.reduceat(value[a:b, None] * basis[self.term[keep[a:b]]], starts[i:i + 4096] - a)
-                              for i in range(0, len(starts), 4096)
-                              for a, b in [(starts[i], starts[i + 4096] if i + 4096 < len(starts) else len(keep))]])
-        self.kept, self.value = keep, value
-        return numbers, out, norm
+        ends = np.append(starts[1:], len(keep))
+        value = (value / np.repeat(np.sqrt(np.add.reduceat(value ** 2, starts)), ends - starts)).astype(np.float32)
+        terms, out = self.term[keep], np.empty((len(numbers), basis.shape[1]), dtype=np.float32)
+        for i in range(0, len(starts), 64):  # few enough for the processor's cache
+            begin, end = starts[i], ends[min(i + 64, len(ends)) - 1]
+            part = basis[terms[begin:end]]
+            part *= value[begin:end, None]
+            np.add.reduceat(part, starts[i:i + 64] - begin, out=out[i:i + 64])
+        return numbers, out
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,56 +118,45 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     longest = int(np.diff(known.first).max())
     stride = longest + longest // 3
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, _Passages]]:
+    def passages(batches: Iterator[pa.RecordBatch], key: str = "id") -> Iterator[tuple[pa.Array, Words, _Passages]]:
         for batch in batches:
             for at, to, body, ends in slices(batch.column("text")):
                 words = words_of(_PLAIN[body], ends, lower=True)
-                yield batch.column("id").slice(at, to - at), words, _Passages(words, vocabulary, stride)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, dtype=np.int64)
-        for _, _, found in passages(batches):
-            counts[:-1] += np.bincount(found.term, minlength=len(vocabulary))
-            counts[-1] += found.count
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "n"])
-
-    counts = np.zeros(len(vocabulary) + 1)
-    for row in docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        counts[row["term"]] = row["n"]
-    total = max(counts[-1], 1)
-    weights = np.where(counts[:-1] > max(COMMON * total, 20), 0.0, np.log((total + 1) / (counts[:-1] + 1)) + 1)
+                yield batch.column(key).slice(at, to - at), words, _Passages(words, vocabulary, stride)
+
     own = _Passages(known, vocabulary, 1 << 40)
-    size = min(len(vocabulary), len(items) + 32, MAX_DIMENSIONS)
-    probe = np.random.default_rng(11).standard_normal((len(vocabulary), size))
-
-    def spread(found: _Passages, into: np.ndarray) -> None:
-        """Add the passages' part of (transposed matrix) x (matrix) x probe."""
-        numbers, image, _ = found.vectors(weights, probe)
-        if len(numbers):
-            row = np.searchsorted(numbers, found.passage[found.kept])
-            order = np.argsort(found.term[found.kept], kind="stable")
-            terms, starts = np.unique(found.term[found.kept][order], return_index=True)
-            for i, term in enumerate(terms):
-                part = order[starts[i]:starts[i + 1] if i + 1 < len(starts) else len(order)]
-                into[term] += found.value[part] @ image[row[part]]
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((len(vocabulary), size))
-        for _, _, found in passages(batches):
-            spread(found, table)
-        used = np.flatnonzero(table.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used].tolist(), pa.list_(pa.float64()))], names=["term", "part"])
-
-    table = np.zeros((len(vocabulary), size))
-    spread(own, table)
-    table *= max(1.0, total / len(items))  # items weigh as much as the corpus, so that none falls outside the space
+    size = min(len(vocabulary), len(items) + 32, MAX_DIMENSIONS, max(32, MAX_CELLS // len(vocabulary)))
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of the passages' terms by term and place; place ``size`` counts passages with the term, and the last term all passages."""
+        table = np.zeros((len(vocabulary) + 1, size + 1))
+        for ids, _, found in passages(batches, "seed"):
+            seeds = np.repeat(ids.to_numpy().view(np.uint64), np.diff(found.first))
+            draw = mix(seeds + mix(np.arange(found.count) - np.repeat(found.first[:-1], np.diff(found.first))))
+            place, sign = (draw >> np.uint64(1)) % np.uint64(size), 1.0 - 2.0 * (draw & np.uint64(1))
+            np.add.at(table, (found.term, place[found.passage].astype(np.int64)), np.sqrt(found.times) * sign[found.passage])
+            table[:-1, size] += np.bincount(found.term, minlength=len(vocabulary))
+            table[-1, size] += found.count
+        term, place = np.nonzero(table)
+        for i in range(0, len(term), 1 << 16):
+            at = term[i:i + (1 << 16)], place[i:i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(at[0].astype(np.int32)), pa.array(at[1].astype(np.int32)), pa.array(table[at])], names=["term", "place", "x"])
+
     # Each task sends one table, so their number is held to what runs at once.
-    parts = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(sketch, "term long, part array<double>").select("term", F.posexplode("part").alias("place", "x"))
-    sums = parts.groupBy("term", "place").agg(F.sum("x").alias("x")).groupBy("term").agg(F.array_sort(F.collect_list(F.struct("place", "x")))["x"].alias("x"))
-    for row in sums.toLocalIterator():
-        table[row["term"]] += row["x"]
-    basis = np.linalg.qr(table)[0]
-    numbers, latent, _ = own.vectors(weights, basis)
+    parts = docs.withColumn("seed", F.xxhash64("id")).coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    sums = parts.mapInArrow(project, "term int, place int, x double").groupBy("term", "place").agg(F.sum("x").alias("x")).toArrow()
+    table = np.zeros((len(vocabulary) + 1, size + 1))
+    table[sums.column("term").to_numpy(), sums.column("place").to_numpy()] = sums.column("x").to_numpy()
+    counts, total = table[:-1, size], max(table[-1, size], 1)
+    weights = np.where(counts > max(COMMON * total, 20), 0.0, np.log((total + 1) / (counts + 1)) + 1)
+    table = table[:-1, :size] * weights[:, None]
+    # The items outweigh the corpus, so that none falls outside the space.
+    draws = np.random.default_rng(11).standard_normal((len(items), size)) * 4 * np.linalg.norm(table) / np.sqrt(size * len(items))
+    value = np.sqrt(own.times) * weights[own.term]
+    norm = np.sqrt(np.bincount(own.passage, value ** 2, minlength=len(items)))
+    np.add.at(table, own.term, (value / np.maximum(norm[own.passage], 1e-12))[:, None] * draws[own.passage])
+    basis = np.linalg.qr(table)[0].astype(np.float32)
+    numbers, latent = own.vectors(weights, basis)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     wanted = unit(latent)
     texts = [known.hashes[known.first[i]:known.first[i + 1]] for i in numbers]
@@ -169,7 +165,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words, found in passages(batches):
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            places, vectors, _ = found.vectors(weights, basis)
+            places, vectors = found.vectors(weights, basis)
             for begin in range(0, len(places), 4096):
                 cosines = unit(vectors[begin:begin + 4096]) @ wanted.T
                 for row, item in zip(*np.nonzero(cosines >= min_cosine)):
