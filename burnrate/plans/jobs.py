@@ -47,6 +47,11 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ledger_table(spark, tables_dir)
 
 
+def _run_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """A new folder for this run's output, below ``out_dir`` if one is given."""
+    return rf.run_dir(out_dir) if out_dir else work_dir(spark, purpose)
+
+
 def _budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bud.upsert_budgets(read_table(spark, tables_dir, "budget_records"))
 
@@ -168,7 +173,7 @@ def workload_jsonl_io(spark: SparkSession, tables_dir: str, strict: bool = False
                       out_dir: str | None = None) -> DataFrame:
     """Load the store, quarantine invalid lines and write it back per view, sorted and rounded."""
     rows, quarantine = ws.load_workload_rows(read_table(spark, tables_dir, "workload_store_lines"), strict=strict)
-    out = out_dir or work_dir(spark, "workload-store")
+    out = _run_dir(spark, out_dir, "workload-store")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     ws.write_workload_store(rows, f"{out}/store")
     return rows
@@ -505,11 +510,9 @@ def fastly_usage_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole ledger from every provider feed."""
-    work = work_dir(spark, "backfill")
-    path = f"{work}/ledger"
-    rf.backfill_ledger(spark, path, [_gcp_feed(spark, tables_dir), _aws_feed(spark, tables_dir),
-                                     _do_feed(spark, tables_dir), _ibm_feed(spark, tables_dir),
-                                     _fastly_feed(spark, tables_dir)], work)
+    path = f"{work_dir(spark, 'backfill')}/ledger"
+    rf.backfill_ledger(path, [_gcp_feed(spark, tables_dir), _aws_feed(spark, tables_dir), _do_feed(spark, tables_dir),
+                              _ibm_feed(spark, tables_dir), _fastly_feed(spark, tables_dir)])
     led_rows = lt.read_ledger(spark, path)
     return led_rows.withColumn("amount", led_rows["amount"].cast("double"))
 
@@ -540,7 +543,7 @@ def breakdown_shares(spark: SparkSession, tables_dir: str,
 def export_breakdown_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly AWS cost per service written as CSV and read back as text."""
     rows = aws.aws_breakdown(_aws_items(spark, tables_dir), granularity="MONTHLY", group_by=["SERVICE"])
-    path = f"{out_dir or work_dir(spark, 'breakdown-csv')}/breakdown.csv"
+    path = f"{_run_dir(spark, out_dir, 'breakdown-csv')}/breakdown.csv"
     bd.export_breakdown_csv(rows, "period_start", [("service", "key1")], "amount", rows["unit"], path)
     return bd.read_breakdown_csv(spark, path)
 
@@ -554,10 +557,10 @@ def gcp_cost_query(spark: SparkSession, tables_dir: str, period: str | None = "2
     None), projects, label_key, label_val and label_source.
     """
     rows = gcp.gcp_breakdown(_gcp_export(spark, tables_dir), group_by, period=period, project_like=project_like, **filters)
-    rows = rf.stage_any(spark, rows, out_dir or work_dir(spark, "gcp-query"), "breakdown")
+    out = _run_dir(spark, out_dir, "gcp-query")
+    rows = rf.stage_any(spark, rows, out, "breakdown")
     keys = [(k, f"key{i}") for i, k in enumerate(group_by, start=1)]
-    path = f"{out_dir or work_dir(spark, 'gcp-query-csv')}/breakdown.csv"
-    bd.export_breakdown_csv(rows, "date", keys, "net", F.lit("USD"), path)
+    bd.export_breakdown_csv(rows, "date", keys, "net", F.lit("USD"), f"{out}/breakdown.csv")
     return bd.breakdown_shares(rows, [k for _, k in keys], "net")
 
 
@@ -569,10 +572,10 @@ def aws_cost_query(spark: SparkSession, tables_dir: str, metric: str = aws.DEFAU
     """Ad-hoc AWS question: filter, break down per month, export CSV, rank totals by share."""
     rows = aws.aws_breakdown(_aws_items(spark, tables_dir), metric, granularity, group_by, include_refunds_credits,
                              tags, dimensions, start, end)
-    rows = rf.stage_any(spark, rows, out_dir or work_dir(spark, "aws-query"), "breakdown")
+    out = _run_dir(spark, out_dir, "aws-query")
+    rows = rf.stage_any(spark, rows, out, "breakdown")
     keys = [(k, f"key{i}") for i, k in enumerate(group_by, start=1)]
-    path = f"{out_dir or work_dir(spark, 'aws-query-csv')}/breakdown.csv"
-    bd.export_breakdown_csv(rows, "period_start", keys, "amount", rows["unit"], path)
+    bd.export_breakdown_csv(rows, "period_start", keys, "amount", rows["unit"], f"{out}/breakdown.csv")
     return bd.breakdown_shares(rows, [k for _, k in keys], "amount")
 
 
@@ -639,7 +642,7 @@ def workload_collect_refresh(spark: SparkSession, tables_dir: str, today: str =
     Views left out of ``collect`` keep their stored rows; with none, only the
     report is built again. Each run writes a folder of its own below ``out_dir``.
     """
-    work = rf.run_dir(out_dir) if out_dir else work_dir(spark, "workload-refresh")
+    work = _run_dir(spark, out_dir, "workload-refresh")
     start, end = rf.refresh_window(today)
     merged = _workload_rows(spark, tables_dir).select(*ws.WORKLOAD_COLUMNS)
     for view in collect:
@@ -667,9 +670,9 @@ def clean_dates(spark: SparkSession, tables_dir: str, period: str | None = None)
     return csv.clean_dates(_landed(spark, tables_dir), period)
 
 
-def import_billing_csv(spark: SparkSession, tables_dir: str, period: str | None = None) -> DataFrame:
+def import_billing_csv(spark: SparkSession, tables_dir: str, period: str | None = None, currency: str = "USD") -> DataFrame:
     """Every landed billing CSV file as spend rows under its folder's profile."""
-    return csv.import_billing_csv(_landed(spark, tables_dir), period)
+    return csv.import_billing_csv(_landed(spark, tables_dir), period, currency=currency)
 
 
 def rollup_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -697,7 +700,7 @@ def ingest_drop_folder(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def spend_json_io(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the ledger as JSON per provider and load it back."""
-    path = f"{out_dir or work_dir(spark, 'spend-json')}/spend"
+    path = f"{_run_dir(spark, out_dir, 'spend-json')}/spend"
     js.write_spend_json(_ledger(spark, tables_dir), path)
     return js.read_spend_json(spark, path)
 

@@ -1,7 +1,12 @@
 """The stored spend ledger: Parquet partitioned by provider and month.
 
-Writes touch only the (provider, month) partitions a change covers. The
-new contents of those partitions are computed from the current table and
+A complete write goes to a version folder of its own, which counts only once
+it is named in the small list ``versions``; readers take the last one named.
+So a write that breaks off leaves the ledger as it was. Versions that were
+replaced stay until somebody removes them.
+
+Refreshes touch only the (provider, month) partitions a change covers. The
+new contents of those partitions are computed from the current version and
 the incoming rows, staged completely under the shared work folder, and
 then swapped in by a dynamic partition overwrite. A partition whose new
 contents are empty, which a dynamic overwrite would leave in place, is
@@ -16,6 +21,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +42,44 @@ def _by_partition(df: DataFrame) -> DataFrame:
     return _with_month(df).hint("rebalance", *PARTITION_COLUMNS)
 
 
+def _latest(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the last complete version, or None where there is no ledger."""
+    try:
+        versions = spark.read.schema("number long, folder string").json(f"{path}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = versions.agg(F.max("number").alias("number"), F.max_by("folder", "number").alias("folder")).first()
+    return None if last["number"] is None else (last["number"], f"{path}/{last['folder']}")
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    latest = _latest(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"there is no ledger in {path}")
+    return latest[1]
+
+
 def write_ledger(df: DataFrame, path: str) -> None:
-    """Write a complete ledger as a new table (the path must not exist)."""
-    (_by_partition(df)
-     .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path))
+    """Make these rows the whole ledger, once they are completely written."""
+    spark, folder = df.sparkSession, f"ledger-{uuid.uuid4().hex[:12]}"
+    latest = _latest(spark, path)
+    _by_partition(df).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(f"{path}/{folder}")
+    number = 1 if latest is None else latest[0] + 1
+    (spark.range(1).select(F.lit(number).alias("number"), F.lit(folder).alias("folder"))
+     .write.mode("append").json(f"{path}/versions"))
 
 
 def create_ledger(df: DataFrame, path: str) -> None:
     """Write a new ledger table; one that exists stays as it is."""
-    _by_partition(df).write.mode("ignore").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    if _latest(df.sparkSession, path) is None:
+        write_ledger(df, path)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger rows; filters on provider and date prune partitions."""
-    return spark.read.schema(_TABLE_SCHEMA).parquet(path).select(
+    return spark.read.schema(_TABLE_SCHEMA).parquet(_current(spark, path)).select(
         "provider", "date", "service", F.col("amount").cast(SUM_MONEY).alias("amount"), "currency")
 
 
@@ -76,9 +106,9 @@ def touched_partitions(rows: DataFrame) -> list[tuple[str, str]]:
 def partition_rows(spark: SparkSession, path: str, partitions: Iterable[tuple[str, str]]) -> DataFrame:
     """Current rows of the given partitions, read with partition pruning."""
     parts = sorted(set(partitions))
-    table = spark.read.schema(_TABLE_SCHEMA).parquet(path)
     if not parts:
         return read_ledger(spark, path).limit(0)
+    table = spark.read.schema(_TABLE_SCHEMA).parquet(_current(spark, path))
     cond = F.lit(False)
     for p, m in parts:
         cond = cond | ((F.col("provider") == p) & (F.col("month") == m))
@@ -98,6 +128,7 @@ def rewrite_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
     parts = sorted(set(partitions))
     if not parts:
         return
+    current = _current(spark, path)
     wanted = F.lit(False)
     for p, m in parts:
         wanted = wanted | ((F.col("provider") == p) & (F.col("month") == m))
@@ -107,10 +138,10 @@ def rewrite_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
     filled = {(r["provider"], r["month"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
     (staged.select("date", "service", "amount", "currency", "provider", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+     .partitionBy(*PARTITION_COLUMNS).parquet(current))
     emptied = [pm for pm in parts if pm not in filled]
     if emptied:
-        _clear_partitions(spark, path, emptied)
+        _clear_partitions(spark, current, emptied)
 
 
 def _clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str, str]]) -> None:
@@ -129,27 +160,5 @@ def _clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def replace_ledger(spark: SparkSession, path: str, rows: DataFrame, staging: str) -> None:
-    """Replace the whole table with ``rows`` only after they are completely written.
-
-    The new ledger is staged first; a failure before the swap leaves the
-    old table as it was. A path with no table yet simply receives the rows.
-    """
-    (_by_partition(rows)
-     .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(staging))
-    suffix = uuid.uuid4().hex[:12]
-    table, staged = f"burnrate_ledger_{suffix}", f"burnrate_staged_{suffix}"
-    spark.read.schema(_TABLE_SCHEMA).parquet(staging).createOrReplaceTempView(staged)
-    spark.sql(f"CREATE TABLE {table} (date DATE, service STRING, amount DECIMAL(38,9), currency STRING, "
-              f"provider STRING, month STRING) USING parquet PARTITIONED BY (provider, month) "
-              f"LOCATION '{path}'")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT date, service, amount, currency, provider, month "
-                  f"FROM {staged}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.dropTempView(staged)
-
-
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")

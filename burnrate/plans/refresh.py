@@ -84,9 +84,9 @@ def refresh_window(today: str) -> tuple[str, str]:
     return prev.isoformat(), (t + timedelta(days=1)).isoformat()
 
 
-def backfill_ledger(spark: SparkSession, ledger_path: str, feeds: Sequence[DataFrame], work: str) -> None:
-    """Rebuild the whole ledger from the provider feeds; the swap follows a complete write."""
+def backfill_ledger(ledger_path: str, feeds: Sequence[DataFrame]) -> None:
+    """Rebuild the whole ledger from the provider feeds; it counts once it is completely written."""
     rows = as_ledger(feeds[0])
     for f in feeds[1:]:
         rows = rows.unionByName(as_ledger(f))
-    lt.replace_ledger(spark, ledger_path, as_ledger(rows), f"{work}/backfill-{uuid.uuid4().hex[:8]}")
+    lt.write_ledger(rows, ledger_path)

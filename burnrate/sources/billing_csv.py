@@ -136,7 +136,8 @@ def _parse_date(t: Column, folder: Column, period_start: str | None, profiles: M
     return parsed
 
 
-def parsed_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
+def parsed_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES,
+                 default_currency: str = "USD") -> DataFrame:
     """Every non-blank data line of every importable file, with cells and bindings.
 
     Adds ``amount_text``, ``amount`` (null when rejected), ``date_text``,
@@ -166,7 +167,7 @@ def parsed_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[
         "date_text",
         F.when(has_date, _parse_date(F.col("date_trim"), F.col("folder"), period_start, profiles)).alias("date"),
         "service",
-        F.when(F.col("currency_text") == "", F.lit("USD")).otherwise(F.col("currency_text")).alias("currency"))
+        F.when(F.col("currency_text") == "", F.lit(default_currency)).otherwise(F.col("currency_text")).alias("currency"))
 
 
 def clean_amounts(lines: DataFrame, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
@@ -192,9 +193,10 @@ def file_verdicts(parsed: DataFrame, bindings: DataFrame, period: str | None = N
     return v.select("file_id", ok.alias("imports"))
 
 
-def spend_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
+def spend_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[str, dict] = PROFILES,
+                default_currency: str = "USD") -> DataFrame:
     """Per-line spend rows of every file that imports, before any roll-up."""
-    parsed = parsed_lines(lines, period, profiles)
+    parsed = parsed_lines(lines, period, profiles, default_currency)
     return lines_of_importing_files(parsed, file_verdicts(parsed, header_bindings(lines, profiles), period))
 
 
@@ -216,14 +218,15 @@ def rollup_daily_service(rows: DataFrame) -> DataFrame:
 
 
 def import_billing_csv(lines: DataFrame, period: str | None = None,
-                       profiles: Mapping[str, dict] = PROFILES) -> DataFrame:
+                       profiles: Mapping[str, dict] = PROFILES, currency: str = "USD") -> DataFrame:
     """Spend rows of every landed file under its folder's profile; roll-up files summed.
 
     ``profiles`` maps a folder name to a profile like those of ``PROFILES``
     (provider, header aliases per role, date layouts, roll-up flag), so
-    further export dialects can be added without code changes.
+    further export dialects can be added without code changes. Lines that
+    name no currency are in ``currency``.
     """
-    return import_rows(spend_lines(lines, period, profiles))
+    return import_rows(spend_lines(lines, period, profiles, currency))
 
 
 def import_rows(rows: DataFrame) -> DataFrame:

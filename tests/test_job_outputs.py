@@ -54,3 +54,24 @@ def test_a_byte_order_mark_before_a_quoted_header(spark):
     lines = [(1, "aws", "a.csv", datetime(2026, 6, 1), 1, '\ufeff"Date","Cost","Service"'), (1, "aws", "a.csv", datetime(2026, 6, 1), 2, "2026-05-01,3,EC2")]
     got = import_billing_csv(spark.createDataFrame(lines, "file_id long, folder string, file_name string, landed_at timestamp, line_no int, line string"))
     assert [(r.date, r.service, float(r.amount)) for r in got.collect()] == [(date(2026, 5, 1), "EC2", 3.0)]
+
+
+def test_lines_without_a_currency_take_the_given_one(spark):
+    lines = [(1, "aws", "a.csv", datetime(2026, 6, 1), 1, "Date,Cost,Service"), (1, "aws", "a.csv", datetime(2026, 6, 1), 2, "2026-05-01,3,EC2")]
+    landed = spark.createDataFrame(lines, "file_id long, folder string, file_name string, landed_at timestamp, line_no int, line string")
+    assert [r.currency for r in import_billing_csv(landed, currency="EUR").collect()] == ["EUR"]
+
+
+def test_exports_run_again_on_their_folder(spark, scratch):
+    _ledger(spark, scratch)
+    day = datetime(2026, 5, 2)
+    spark.createDataFrame([("item-1", day, day, "111", "S3", "Box", "Usage", None, None, {}, {}, {"UnblendedCost": Decimal(7)}, "USD", day)], ITEMS) \
+        .write.parquet(f"{scratch}/aws_line_items.parquet")
+    spark.createDataFrame([("aws", 1, '["2026-06-02","team","box",1.5]')], "view string, line_no long, line string") \
+        .write.parquet(f"{scratch}/workload_store_lines.parquet")
+    for _ in range(2):
+        assert sorted((r.provider, float(r.amount)) for r in jobs.spend_json_io(spark, scratch, out_dir=f"{scratch}/json").collect()) == [("aws", 1000.0), ("gcp", 1.0)]
+        assert [tuple(r) for r in jobs.export_breakdown_csv(spark, scratch, out_dir=f"{scratch}/csv").collect()] == [("2026-05-01", "S3", "7.000000", "USD")]
+        asked = jobs.aws_cost_query(spark, scratch, group_by=("SERVICE",), out_dir=f"{scratch}/asked").collect()
+        assert sorted((r.label, float(r.total), r["rank"]) for r in asked) == [("S3", 7.0, 1), ("TOTAL", 7.0, None)]
+        assert [(r.view, r.item, float(r.cost)) for r in jobs.workload_jsonl_io(spark, scratch, out_dir=f"{scratch}/store").collect()] == [("aws", "box", 1.5)]

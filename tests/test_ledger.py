@@ -3,6 +3,9 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from burnrate.operators import ledger as led
 from burnrate.plans import ledger_table as lt
 from burnrate.plans import refresh as rf
@@ -80,3 +83,27 @@ def test_ledger_table_upsert(spark, scratch):
                                                     ("fastly", "2026-06-01", "", 6, "GB")]), f"{scratch}/w")
     assert c == {"incoming": 2, "added": 1, "updated": 1}
     assert sorted(float(r.amount) for r in lt.read_ledger(spark, path).collect()) == [5.0, 6.0]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_new_ledger_replaces_all_of_the_old_one(spark, scratch, mode):
+    path, before = f"{scratch}/ledger", spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        lt.write_ledger(_ledger(spark, [("gcp", "2026-04-03", "a", 1, "USD"), ("aws", "2026-05-03", "a", 2, "USD")]), path)
+        lt.write_ledger(lt.read_ledger(spark, path).where("provider = 'aws'"), path)
+        assert [(r.provider, float(r.amount)) for r in lt.read_ledger(spark, path).collect()] == [("aws", 2.0)]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_a_write_that_fails_leaves_the_ledger_as_it_was(spark, scratch):
+    path = f"{scratch}/ledger"
+    good = _ledger(spark, [("gcp", "2026-04-03", "a", 1, "USD")])
+    broken = good.withColumn("service", F.raise_error(F.lit("feed broke off")).cast("string"))
+    with pytest.raises(Exception, match="feed broke off"):
+        lt.create_ledger(broken, path)
+    lt.create_ledger(good, path)
+    with pytest.raises(Exception, match="feed broke off"):
+        lt.write_ledger(broken, path)
+    assert [(r.provider, float(r.amount)) for r in lt.read_ledger(spark, path).collect()] == [("gcp", 1.0)]
