@@ -25,8 +25,6 @@ MAX_ITEMS = 100_000
 MAX_DIMENSIONS = 512
 #: Bounds the table of words by dimensions that every task holds.
 MAX_CELLS = 32 << 20
-#: Words in more than this share of passages say nothing about a passage.
-COMMON = 0.05
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[c for c in range(33, 127) if not chr(c).isalnum()]] = 0x20
 
@@ -100,7 +98,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     holds its answer, must be there too. Case and punctuation are ignored.
 
     The benchmark must have at most ``MAX_ITEMS`` rows; it is sent to every
-    task. Items without text, or of very common words only, match nothing.
+    task. Items without text match nothing.
     Null texts are empty. Other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col("text").cast("string").alias("text")).where("text is not null").limit(MAX_ITEMS + 1).toArrow()
@@ -148,7 +146,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     table = np.zeros((len(vocabulary) + 1, size + 1))
     table[sums.column("term").to_numpy(), sums.column("place").to_numpy()] = sums.column("x").to_numpy()
     counts, total = table[:-1, size], max(table[-1, size], 1)
-    weights = np.where(counts > max(COMMON * total, 20), 0.0, np.log((total + 1) / (counts + 1)) + 1)
+    # No weight is 0: the words of an item that many documents hold are common for that very reason.
+    weights = np.log((total + 1) / (counts + 1)) + 1
     table = table[:-1, :size] * weights[:, None]
     # The items outweigh the corpus, so that none falls outside the space.
     draws = np.random.default_rng(11).standard_normal((len(items), size)) * 4 * np.linalg.norm(table) / np.sqrt(size * len(items))

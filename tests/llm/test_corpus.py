@@ -195,6 +195,16 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert common_words(np.array([1, 2, 3, 2]), np.array([2, 1, 3, 3, 2])) == 3
 
 
+def test_benchmark_item_in_many_documents_is_found_in_all(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    items = [draw.sample(words, 30) for _ in range(5)]
+    texts = [draw.choices(words, k=40) + (items[2] if i % 3 == 0 else []) + draw.choices(words, k=20) for i in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs, benchmark).collect()} == {(i, 2) for i in range(0, 150, 3)}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for result in (near_duplicates(none), exact_duplicates(none), remove_repeated_passages(none), mix_sources(none),
