@@ -128,16 +128,19 @@ def _layers(text: str) -> Iterator[Layer]:
 def scan(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the secrets in the text itself, and of all including those in decoded layers."""
     base = find_secrets(text)
-    every, seen = set(base), {text}
+    every, seen = set(base), {(text, 0, len(text))}
     work: list[tuple[str, list[int] | None, list[int] | None]] = [(text, None, None)]
     while work:
         outer, begins, stops = work.pop()
         for inner, starts, ends in _layers(outer):
-            if inner in seen:
+            if not inner:
                 continue
-            seen.add(inner)
             if begins is not None:
                 starts, ends = [begins[s] for s in starts], [stops[e - 1] for e in ends]
+            # The same text may be encoded at several places; only one place twice would be a cycle.
+            if (layer := (inner, starts[0], ends[-1])) in seen:
+                continue
+            seen.add(layer)
             every.update((min(starts[a:b]), kind, max(ends[a:b])) for a, kind, b in find_secrets(inner))
             work.append((inner, starts, ends))
     order = {kind: i for i, kind in enumerate(KINDS)}

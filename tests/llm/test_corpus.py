@@ -156,6 +156,13 @@ def test_secrets_inside_encodings_are_found_in_place():
     assert secret_scan.scan("AAAA" * 50 + "%%%zz \\uZZZZ H4sIAAAAAAAAbroken0000") == ([], [])
 
 
+def test_each_place_of_a_repeated_encoded_secret_is_found():
+    once = base64.b64encode(b"password=correcthorse").decode()
+    for code in (once, base64.b64encode(once.encode()).decode(), base64.b64encode(gzip.compress(once.encode())).decode()):
+        _, every = secret_scan.scan(f"{code} and {code}")
+        assert len(every) == 2 and every[0][2] <= len(code) < every[1][0], code
+
+
 def test_conversations_share_turns_and_read_back(spark):
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|", "", None, "plain\n<|"]
     rows = [(c, t, ["user", "assistant", None][t % 3], said[0] if t < 2 else said[(c + t) % 5]) for c in range(30) for t in range(1 + c % 6)]
