@@ -11,6 +11,7 @@ import hashlib
 import random
 import re
 import zipfile
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -163,6 +164,37 @@ def test_each_place_of_a_repeated_encoded_secret_is_found():
         assert len(every) == 2 and every[0][2] <= len(code) < every[1][0], code
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, zlib.compress, lambda data: data])
+@pytest.mark.parametrize("end", ["\n", "\r\n    ", "\\n"])
+def test_secrets_in_base64_with_line_breaks_are_found(pack, end):
+    data = pack("".join(f"line {i} {i * i}\n" for i in range(40)).encode() + b"password=correcthorse\n")
+    for width in (64, 76):
+        code = base64.b64encode(data).decode()
+        code = end.join(code[i:i + width] for i in range(0, len(code), width))
+        for text in (f"key: {code}", f"key:\n{code}\nthe end", f'"{code}"'):
+            _, every = secret_scan.scan(text)
+            begin, last = text.index(code), text.index(code) + len(code)
+            assert any(begin <= a < b <= last for a, _, b in every)
+            if data[:4] != b"line":
+                assert every == [(begin, "assign", last)]
+
+
+def test_compressed_content_is_read_to_its_end(monkeypatch):
+    secret = b"password=correcthorse"
+    pack = lambda data: base64.b64encode(data).decode()
+    members = pack(gzip.compress(b"one") + gzip.compress(b"") + gzip.compress(secret))
+    assert secret_scan.scan(members)[1] == [(0, "assign", len(members))]
+    large = pack(gzip.compress(gzip.compress("é, ".encode() * (17 << 20) + secret)))
+    assert secret_scan.scan(large)[1] == [(0, "assign", len(large))]
+    monkeypatch.setattr(secret_scan, "PIECE", 200)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 50)
+    inner = pack(b"x" * 700 + b" " + secret)
+    for before in range(150, 260, 7):
+        for found in (secret, inner.encode()):
+            code = pack(gzip.compress(b"a, " * (before // 3) + b"b" * (before % 3) + b" " + found + b" c, d" * 90))
+            assert len(secret_scan.scan(code)[1]) == 1, before
+
+
 def test_conversations_share_turns_and_read_back(spark):
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|", "", None, "plain\n<|"]
     rows = [(c, t, ["user", "assistant", None][t % 3], said[0] if t < 2 else said[(c + t) % 5]) for c in range(30) for t in range(1 + c % 6)]
