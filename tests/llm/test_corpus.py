@@ -244,6 +244,17 @@ def test_benchmark_item_in_many_documents_is_found_in_all(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs, benchmark).collect()} == {(i, 2) for i in range(0, 150, 3)}
 
 
+def test_verbatim_benchmark_items_of_every_length_are_found(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(1500)]
+    items = [draw.choices(words, k=n) for n in [1500, *range(5, 60)] * 4]
+    texts = [draw.choices(words, k=draw.randint(0, 300)) + t + draw.choices(words, k=draw.randint(0, 300)) for t in items]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.overlap for r in benchmark_passages(docs, benchmark).collect()}
+    assert all(found.get((i, i)) == 1.0 for i in range(len(items)))
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for result in (near_duplicates(none), exact_duplicates(none), remove_repeated_passages(none), mix_sources(none),
