@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP = 64
+#: Repeated rows are dealt to tasks in blocks of this many.
+BLOCK = 1 << 12
 
 
 def word_count(text: str) -> Column:
@@ -61,6 +63,22 @@ def _exchange(state: Column, new: Column, seed: int) -> Column:
             .otherwise(F.when(a_has <= b_room, after(b, a_has + b_has, a, 0)).otherwise(after(a, a_has - b_room, b, 1))))
 
 
+def keyed_rows(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Each row's id, source, size and a key that also tells repeated rows apart.
+
+    Repeated rows are counted and then numbered, so that any number of them
+    spreads over groups like other rows.
+    """
+    last = F.least("rows", (F.col("block") + 1) * BLOCK) - 1
+    return (docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
+                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"))
+            .groupBy("id", "source", "size", "key").agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("rows") - 1) / BLOCK))))
+            .repartition("key", "block")
+            .withColumn("number", F.explode(F.sequence(F.col("block") * BLOCK, last)))
+            .select("id", "source", "size", F.when(F.col("number") == 0, F.col("key")).otherwise(F.xxhash64("key", "number")).alias("key")))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 7) -> DataFrame:
     """Decide how many copies of each document enter the mix.
@@ -75,9 +93,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     as values of their own; repeated rows are decided one by one. Other
     columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-                       F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"))
-    rows = rows.checkpoint()
+    rows = keyed_rows(docs, id_col, text_col, source_col).checkpoint()
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
                              .select("source", "source_size"), weights, share, most)
     counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("source", "name")

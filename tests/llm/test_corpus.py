@@ -26,7 +26,7 @@ from burnrate.llm.exact_duplicates import CHUNK, PRIMES, chunk_weights, combine,
 from burnrate.llm.kd_shards import kd_shards
 from burnrate.llm.near_duplicates import near_duplicates
 from burnrate.llm.repeated_passages import remove_repeated_passages
-from burnrate.llm.source_mixing import mix_sources
+from burnrate.llm.source_mixing import GROUP, keyed_rows, mix_sources
 from burnrate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from burnrate.llm.web_archive import INDEX_MEMBER, read_packages, write_packages
 
@@ -137,6 +137,16 @@ def test_mix_meets_its_targets(docs):
     assert all(abs(taken[s] - target[s]) <= max(r["size"] for r in rows) for s in target)
 
 
+def test_repeated_rows_spread_over_the_groups_of_a_mix(spark):
+    docs = spark.range(10_000).selectExpr("cast(null as long) doc_id", "'two words' text", "if(id % 2 = 0, 'a', null) source")
+    groups = -(-5_000 // GROUP)
+    keys = keyed_rows(docs, "doc_id", "text", "source").groupBy("source", F.pmod("key", F.lit(groups)).alias("group")).count().collect()
+    assert sum(r["count"] for r in keys) == 10_000 and max(r["count"] for r in keys) < 3 * GROUP
+    rows = mix_sources(docs).collect()
+    taken = sum(r.taken for r in rows)
+    assert len(rows) == 10_000 and abs(taken - 30_000) <= 4
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a", "<p>é</p>"), (2, None, None), (3, "http://b", "<p>é</p>"), (4, "http://c\n", "")]
     packages = write_packages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(1), f"{scratch}/zip")
