@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,22 @@ from burnrate.sources.tables import read_table
 SHARD_BYTES = 128 << 20
 
 
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents that ``find`` does not return, given rows of (key, text).
+
+    It must judge by text alone. The key holds the id and a digest of the
+    text, so documents that lack an id or share one are still told apart.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    found = find(docs.select(F.struct("doc_id", digest.alias("digest")).alias("key"), "text"))
+    found = found.select(F.col("key.doc_id").alias("found_id"), F.col("key.digest").alias("found_digest"))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (digest == F.col("found_digest")), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scores = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    model = jobs.toxicity_model(spark, sf_dir)
+    return _without(docs, lambda rows: score_toxicity(rows, model, id_col="key").where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda rows: benchmark_passages(rows, benchmark, id_col="key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

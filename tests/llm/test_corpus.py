@@ -18,6 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from burnrate.llm import secret_scan
 from burnrate.llm.chat_format import escape, pack_conversations, unescape, unpack_digests
 from burnrate.llm.components import connected_components
@@ -265,6 +266,18 @@ def test_verbatim_benchmark_items_of_every_length_are_found(spark):
     assert all(found.get((i, i)) == 1.0 for i in range(len(items)))
 
 
+def test_pipeline_drops_toxic_and_leaked_texts_without_an_id(spark, scratch, monkeypatch):
+    item = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item} it is"), (None, "fine"), (None, None), (1, item), (1, "a zonkwit"), (2, "good")], "doc_id long, text string")
+    left = lambda rows: {(r.doc_id, r.text) for r in rows.collect()}
+    assert left(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)) == {(None, "fine"), (None, None), (1, "a zonkwit"), (2, "good")}
+    scored = lambda rows, model, id_col="doc_id": rows.selectExpr(id_col, "int(coalesce(text, '') in ('fine', 'a zonkwit')) predicted")
+    monkeypatch.setattr(corpus_pipeline.jobs, "toxicity_model", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", scored)
+    assert left(corpus_pipeline.drop_toxic(spark, docs, scratch)) == {(None, f"so {item} it is"), (None, None), (1, item), (2, "good")}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("false")
     for result in (near_duplicates(none), exact_duplicates(none), remove_repeated_passages(none), mix_sources(none),
