@@ -2,7 +2,8 @@
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 (page_id, url, html), ``benchmark`` (item_id, text), ``conversations``
-(conv_id, turn, role, text) and ``labels`` (doc_id, quality, toxic).
+(conv_id, turn, role, text), ``embeddings`` (vec_id, embedding) and ``labels``
+(doc_id, quality, toxic).
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from burnrate.llm.decontamination import benchmark_passages
 from burnrate.llm.exact_duplicates import exact_duplicates
+from burnrate.llm.filter_interactions import audit_filters
 from burnrate.llm.kd_shards import kd_shards
 from burnrate.llm.near_duplicates import near_duplicates
 from burnrate.llm.repeated_passages import remove_repeated_passages
 from burnrate.llm.secret_scan import scan_secrets
+from burnrate.llm.similar_vectors import similar_vectors
 from burnrate.llm.source_mixing import mix_sources
+from burnrate.llm.token_alignment import align_tokens
 from burnrate.llm.toxicity import ToxicityModel, held_out, score_toxicity, train_toxicity
 from burnrate.llm.web_archive import read_packages, write_packages
 from burnrate.session import ensure_checkpoint_dir, work_dir
@@ -83,3 +87,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per language in each of their 120 orders."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings grouped by a cosine of 0.95 or more."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer align in each document."""
+    return align_tokens(_table(spark, tables_dir, "documents"), with_groups=False).drop("groups")
