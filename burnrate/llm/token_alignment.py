@@ -13,9 +13,9 @@ import hashlib
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from burnrate.llm.hashing import slices
+from burnrate.session import work_dir
 
 #: A space between two visible characters. Neither tokenizer joins anything across it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of a long text that are worked on at once, and words that a task remembers.
-SEGMENT, REMEMBERED = 1 << 20, 200_000
+SEGMENT, REMEMBERED = 1 << 20, 500_000
+#: New words encoded as one text: few enough that the tokenizers' tables stay small.
+TOGETHER = 400
 
 
 def _byte_letters() -> dict[str, int]:
@@ -55,11 +58,20 @@ class TokenizerPair:
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_file=second_path)
         letters, special = _byte_letters(), {t.content for t in self.first.get_added_tokens_decoder().values()}
-        self.first_bytes = {i: t.encode() if t in special else bytes(letters[c] for c in t) for t, i in self.first.get_vocab().items()}
+        vocab = self.first.get_vocab()
+        self.first_bytes = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            self.first_bytes[i] = token.encode() if token in special else bytes(letters[c] for c in token)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.first_lengths, self.second_lengths = (np.array(list(map(len, t))) for t in (self.first_bytes, self.second_bytes))
         #: Whether words may be encoded apart: no token of either vocabulary reaches across a cut.
-        self.by_word = not any(CUT.search(t.decode(errors="replace")) for t in chain(self.first_bytes.values(), self.second_bytes))
+        self.by_word = not any(CUT.search(t.decode(errors="replace")) for t in chain(self.first_bytes, self.second_bytes))
+        #: The number of a link is its first token's id times ``width`` plus its second token's.
+        self.width = len(pieces)
+        self.link_type = np.dtype(np.uint32 if len(self.first_bytes) * self.width <= 2 ** 32 else np.uint64)
+        #: Ids as text with what follows them: first a comma or bar, second a comma or semicolon.
+        self.labels = [f"{i}{end}" for n, ends in ((len(self.first_bytes), ",|"), (self.width, ",;")) for end in ends for i in range(n)]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and byte ends of both tokenizers for a space and the text; None if a tokenizer changes its bytes."""
@@ -67,47 +79,39 @@ class TokenizerPair:
         data = spaced.encode()
         found = self.first.encode(spaced, add_special_tokens=False)
         pieces = self.second.encode(text, return_type="proto").pieces
-        spans = np.array([(p.id, p.begin, p.end) for p in pieces], dtype=np.int64).reshape(-1, 3)
-        first = [self.first_bytes[i] for i in found.ids]
-        second = [self.second_bytes[i] for i in spans[:, 0].tolist()]
-        if b"".join(first) != data or b"".join(second) != data:
+        spans = np.fromiter(chain.from_iterable(map(attrgetter("id", "begin", "end"), pieces)), np.int64, 3 * len(pieces)).reshape(-1, 3)
+        if (b"".join(map(self.first_bytes.__getitem__, found.ids)) != data
+                or b"".join(map(self.second_bytes.__getitem__, spans[:, 0].tolist())) != data):
             return None
         chars = np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)
-        offsets = np.array(found.offsets, dtype=np.int64)
-        a_ends = _ends(np.append(chars, len(data))[offsets[:, 1]], np.array([len(t) for t in first]),
-                       np.append(offsets[:-1, 1] > offsets[1:, 0], False))
-        b_ends = _ends(spans[:, 2] + 1, np.array([len(t) for t in second]), np.append(spans[:-1, 1] == spans[:-1, 2], False))
-        return np.array(found.ids), a_ends, spans[:, 0], b_ends
+        ids = np.array(found.ids)
+        offsets = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
+        a_ends = _ends(np.append(chars, len(data))[offsets[:, 1]], self.first_lengths[ids], np.append(offsets[:-1, 1] > offsets[1:, 0], False))
+        b_ends = _ends(spans[:, 2] + 1, self.second_lengths[spans[:, 0]], np.append(spans[:-1, 1] == spans[:-1, 2], False))
+        return ids, a_ends, spans[:, 0], b_ends
 
 
 class _Words:
-    """What a task knows about the words it has met; a word's place leads to its groups, links and figures.
+    """What a task knows about the words it has met; a word's place leads to its groups, links and figures."""
 
-    ``counts`` (links in order, how often each is found, whether that is the
-    most for its second token) adds figures; without it links are kept.
-    """
-
-    FIGURES = 5
-
-    def __init__(self, pair: TokenizerPair, counts: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
-        self.pair, self.counts = pair, counts
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.broken: set[int] = set()
         self.groups: list[str] = []
-        self.links: list[list[int]] = []
-        self.figures = array("q")
+        self.links, self.upto = array("Q"), array("q", [0, 0, 0])
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode words not met before; those that begin and end with a visible character together, as one text."""
+        """Encode words not met before; those that begin and end with a visible character together."""
         words = [w for w in dict.fromkeys(words) if w not in self.places]
         joined = [w for w in words if self.pair.by_word and w and not w[0].isspace() and not w[-1].isspace()]
         for word in set(words).difference(joined):
             self._encode([word])
-        if joined:
-            self._encode(joined)
+        for at in range(0, len(joined), TOGETHER):
+            self._encode(joined[at:at + TOGETHER])
 
     def _encode(self, words: Sequence[str]) -> None:
         found = self.pair.encode(" ".join(words))
@@ -120,28 +124,29 @@ class _Words:
         if found is None:
             self.broken.add(place)
             self.groups.append("")
-            self.links.append([])
-            self.figures.extend([0] * self.FIGURES)
+            self.upto.extend(self.upto[-3:])
             return
         a, a_ends, b, b_ends = found
-        cuts = np.intersect1d(a_ends, b_ends)
-        a_at, b_at = np.searchsorted(a_ends, cuts, side="right"), np.searchsorted(b_ends, cuts, side="right")
-        links = a[a_at - 1] << 32 | b[b_at - 1]
-        a_text, b_text, a_upto, b_upto = list(map(str, a.tolist())), list(map(str, b.tolist())), [0, *a_at.tolist()], [0, *b_at.tolist()]
-        groups = [",".join(a_text[a_upto[i]:a_upto[i + 1]]) + "|" + ",".join(b_text[b_upto[i]:b_upto[i + 1]]) for i in range(len(cuts))]
+        common = np.zeros(a_ends[-1] + 1, dtype=np.int8)
+        common[a_ends] += 1
+        common[b_ends] += 1
+        cuts = np.flatnonzero(common == 2)
+        a_last, b_last = common[a_ends] == 2, common[b_ends] == 2
+        a_upto, b_upto = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        self.links.frombytes((a[a_upto - 1].astype(np.uint64) * np.uint64(self.pair.width) + b[b_upto - 1].astype(np.uint64)).tobytes())
+        # Groups in writing: each one's tokens of the first kind, then those of the second.
+        written = np.empty(len(a) + len(b), dtype=np.int64)
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        written[np.arange(len(a)) + np.append(0, b_upto)[a_group]] = a + len(self.pair.first_bytes) * a_last
+        written[np.arange(len(b)) + a_upto[b_group]] = b + 2 * len(self.pair.first_bytes) + self.pair.width * b_last
+        labels = list(map(self.pair.labels.__getitem__, written.tolist()))
         ends = np.searchsorted(cuts, np.cumsum([len(w.encode()) + 1 for w in words]), side="right")
-        upto = np.zeros((len(cuts) + 1, self.FIGURES), dtype=np.int64)
-        upto[1:, 0], upto[1:, 1], upto[1:, 2] = a_at, b_at, np.arange(1, len(cuts) + 1)
-        if self.counts is not None:
-            at = np.searchsorted(self.counts[0], links)
-            upto[1:, 3], upto[1:, 4] = np.cumsum(self.counts[2][at]), np.cumsum(self.counts[1][at])
-        self.figures.frombytes(np.diff(upto[np.append(0, ends)], axis=0).tobytes())
-        links, start = links.tolist(), 0
-        for end in ends.tolist():
-            self.groups.append(";".join(groups[start:end]))
-            if self.counts is None:
-                self.links.append(links[start:end])
+        upto = np.stack([a_upto[ends - 1], b_upto[ends - 1], ends], axis=1)
+        start = 0
+        for end in (upto[:, 0] + upto[:, 1]).tolist():
+            self.groups.append("".join(labels[start:end]))
             start = end
+        self.upto.frombytes((upto + np.array(self.upto[-3:])).astype(np.int64).tobytes())
 
 
 def _segments(text: str, by_word: bool) -> Iterator[list[str]]:
@@ -153,32 +158,78 @@ def _segments(text: str, by_word: bool) -> Iterator[list[str]]:
     yield CUT.split(text[at:]) if by_word else [text[at:]]
 
 
-def _placed(column: pa.Array, words: _Words) -> Iterator[tuple[int, int, list[list[list[int]]]]]:
-    """Slices of the column: from, to and for each text its segments as places of words, none if it has no tokens.
+def _placed(texts: Sequence[str | None], words: _Words) -> list[np.ndarray]:
+    """Each text as places of its words; empty if it has no tokens. A long text is taken by segments."""
+    none = np.zeros(0, dtype=np.int64)
+    parts = [(i, part) for i, t in enumerate(texts) if t for part in _segments(t, words.pair.by_word)] if len(texts) > 1 else (
+        (0, part) for part in _segments(texts[0] or "", words.pair.by_word) if texts[0])
+    if len(texts) > 1:
+        words.learn(chain.from_iterable(part for _, part in parts))
+    found: list[list[np.ndarray]] = [[] for _ in texts]
+    for i, part in parts:
+        if len(texts) == 1:
+            words.learn(part)
+        found[i].append(np.fromiter(map(words.places.__getitem__, part), np.int64, len(part)))
+    placed = [np.concatenate(f) if f else none for f in found]
+    return [none if words.broken and not words.broken.isdisjoint(p.tolist()) else p for p in placed]
 
-    Places hold until the next slice.
-    """
-    for at, to, _, _ in slices(column):
-        if len(words.places) > REMEMBERED or not words.pair.by_word:
-            words.forget()
-        texts = [list(_segments(t, words.pair.by_word)) if t else [] for t in column.slice(at, to - at).to_pylist()]
-        words.learn(chain.from_iterable(chain.from_iterable(texts)))
-        placed = [[list(map(words.places.__getitem__, part)) for part in parts] for parts in texts]
-        yield at, to, [[] if words.broken and any(not words.broken.isdisjoint(p) for p in parts) else parts for parts in placed]
+
+def _written(places: np.ndarray, words: _Words, step: int = 100_000) -> Iterator[str]:
+    """The groups of a text in writing, in parts."""
+    for at in range(0, len(places), step):
+        text = "".join(map(words.groups.__getitem__, places[at:at + step].tolist()))
+        yield text if at + step < len(places) else text[:-1]
 
 
-def _link_counts(docs: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """How often each pair of tokens ends together: link (both ids in one number) and n."""
+def _encoded(docs: DataFrame, paths: tuple[str, str], with_groups: bool) -> DataFrame:
+    """Per text all that can be said without the others, and its links."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = _Words(TokenizerPair(*paths)), Counter()
+        words = _Words(TokenizerPair(*paths))
         for batch in batches:
-            for _, _, texts in _placed(batch.column("text"), words):
-                for place, n in Counter(chain.from_iterable(chain.from_iterable(texts))).items():
-                    for link in words.links[place]:
-                        counts[link] += n
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], names=["link", "n"])
+            for at, to, _, _ in slices(batch.column("text")):
+                if len(words.places) > REMEMBERED or not words.pair.by_word:
+                    words.forget()
+                texts = _placed(batch.column("text").slice(at, to - at).to_pylist(), words)
+                upto = np.array(words.upto).reshape(-1, 3)
+                all_links = np.array(words.links).astype(words.pair.link_type)
+                figures, links, groups, digests = np.zeros((len(texts), 3), dtype=np.int64), [], [], []
+                for i, places in enumerate(texts):
+                    each = upto[places + 1] - upto[places]
+                    figures[i] = each.sum(axis=0)
+                    moved = upto[places, 2] - np.cumsum(each[:, 2]) + each[:, 2]
+                    links.append(all_links[np.repeat(moved, each[:, 2]) + np.arange(figures[i, 2])].tobytes())
+                    digest, kept = hashlib.sha256(), []
+                    for text in _written(places, words):
+                        digest.update(text.encode())
+                        if with_groups:
+                            kept.append(text)
+                    groups.append("".join(kept) if with_groups else None)
+                    digests.append(digest.hexdigest() if len(places) else "")
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("id").slice(at, to - at), *map(pa.array, np.ascontiguousarray(figures.T)), pa.array(links, pa.binary()),
+                    pa.array(groups, pa.string()), pa.array(digests, pa.string())],
+                    names=["id", "n_a", "n_b", "n_links", "links", "groups", "groups_sha256"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"id {kind}, n_a long, n_b long, n_links long, links binary, groups string, groups_sha256 string")
+
 
-    return docs.select("text").mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a column and the bounds of each row's."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    links = np.frombuffer(data, dtype=kind, count=(bounds[-1] - bounds[0]) // kind.itemsize, offset=bounds[0]) if data else np.zeros(0, kind)
+    return links, (bounds - bounds[0]) // kind.itemsize
+
+
+def _link_counts(encoded: DataFrame, kind: np.dtype) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, n = np.unique(_unpacked(batch.column("links"), kind)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links.astype(np.int64)), pa.array(n, pa.int64())], names=["link", "n"])
+
+    return encoded.select("links").mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None,
@@ -199,40 +250,36 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     whose bytes a tokenizer changes, have no tokens. Repeated rows count each
     time. Other columns are ignored.
 
-    The pairs found are sent to every task. Of two tokens that end together
-    one is the end of the other, so their number is bounded by the bytes in
-    both vocabularies, whatever the size of the corpus.
+    Texts are encoded once; their links are written to the shared work
+    folder, counted there and read again. The counts are sent to every task.
+    Of two tokens that end together one is the end of the other, so the
+    number of pairs is bounded by the bytes in both vocabularies, whatever
+    the size of the corpus.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     paths = os.path.join(folder, first), os.path.join(folder, second)
+    pair = TokenizerPair(*paths)
+    width, kind = pair.width, pair.link_type
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = _link_counts(docs, paths).orderBy("link").toArrow()
+    path = f"{work_dir(docs.sparkSession, 'token-links')}/encoded"
+    _encoded(docs, paths, with_groups).write.option("compression", "zstd").parquet(path)
+    encoded = docs.sparkSession.read.parquet(path)
+    found = _link_counts(encoded, kind).orderBy("link").toArrow()
     links, n = found["link"].to_numpy(), found["n"].to_numpy()
-    most = np.zeros(1 + (int((links & 0xFFFFFFFF).max()) if len(links) else 0), dtype=np.int64)
-    np.maximum.at(most, links & 0xFFFFFFFF, n)
-    counts = links, n, n == most[links & 0xFFFFFFFF]
+    most = np.zeros(width, dtype=np.int64)
+    np.maximum.at(most, links % width, n)
+    best, links = n == most[links % width], links.astype(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(TokenizerPair(*paths), counts)
         for batch in batches:
-            for at, to, texts in _placed(batch.column("text"), words):
-                figures = np.frombuffer(words.figures, dtype=np.int64).reshape(-1, words.FIGURES)
-                sums = np.array([sum((figures[part].sum(axis=0) for part in parts), np.zeros(words.FIGURES, dtype=np.int64)) for parts in texts])
-                del figures
-                groups, digests = [], []
-                for parts in texts:
-                    digest, kept = hashlib.sha256(), []
-                    for i, part in enumerate(parts):
-                        text = ";" * (i > 0) + ";".join(map(words.groups.__getitem__, part))
-                        digest.update(text.encode())
-                        kept.append(text) if with_groups else None
-                    digests.append(digest.hexdigest() if parts else "")
-                    groups.append("".join(kept) if with_groups else None)
-                a, b, n_groups, best, count_sum = map(pa.array, np.ascontiguousarray(sums.T))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, to - at), a, b, n_groups, n_groups, best, count_sum,
-                                                  pa.array(groups, pa.string()), pa.array(digests, pa.string())],
-                                                 names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "groups_sha256"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-                                "groups string, groups_sha256 string").withColumnRenamed("id", id_col)
+            mine, bounds = _unpacked(batch.column("links"), kind)
+            at = np.searchsorted(links, mine)
+            sums = [np.append(0, np.cumsum(x[at], dtype=np.int64)) for x in (best, n)]
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["links"]).columns, *(pa.array(np.diff(x[bounds])) for x in sums)],
+                                             names=[c for c in batch.schema.names if c != "links"] + ["n_best", "count_sum"])
+
+    kind_of_id = docs.schema["id"].dataType.simpleString()
+    counted = encoded.mapInArrow(run, f"id {kind_of_id}, n_a long, n_b long, n_links long, groups string, groups_sha256 string, "
+                                      "n_best long, count_sum long")
+    return counted.select(F.col("id").alias(id_col), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                          "groups", "groups_sha256")

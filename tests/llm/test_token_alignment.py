@@ -80,7 +80,9 @@ def test_long_texts_in_segments_and_forgetting(pair, monkeypatch):
     parts = list(ta._segments(text, True))
     assert len(parts) > 5 and " ".join(w for p in parts for w in p) == text
     words.learn(w for p in parts for w in p)
-    assert ";".join(words.groups[words.places[w]] for p in parts for w in p) == _aligned(text, pair)[2]
+    assert "".join(words.groups[words.places[w]] for p in parts for w in p) == _aligned(text, pair)[2] + ";"
+    places = ta._placed([text], ta._Words(pair))
+    assert [len(p) for p in places] == [sum(map(len, parts))]
 
 
 def test_vocabularies_with_tokens_across_cuts_take_whole_texts(pair):
@@ -89,7 +91,7 @@ def test_vocabularies_with_tokens_across_cuts_take_whole_texts(pair):
     try:
         assert list(ta._segments("a b", False)) == [["a b"]]
         words.learn(["a b", "c"])
-        assert words.groups[words.places["a b"]] == _aligned("a b", pair)[2]
+        assert words.groups[words.places["a b"]] == _aligned("a b", pair)[2] + ";"
     finally:
         pair.by_word = kept
 
