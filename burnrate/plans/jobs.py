@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnrate.operators import audits
 from burnrate.operators import aws_items as aws
 from burnrate.operators import breakdown as bd
 from burnrate.operators import budgets as bud
@@ -26,6 +27,7 @@ from burnrate.operators import metrics as met
 from burnrate.operators import views
 from burnrate.operators import workloads as wl
 from burnrate.plans import ledger_table as lt
+from burnrate.plans import manual_import as mi
 from burnrate.plans import refresh as rf
 from burnrate.plans import reports as rep
 from burnrate.session import work_dir
@@ -67,6 +69,11 @@ def upsert_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _budgets(spark, tables_dir)
 
 
+def budget_history(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    """The budget in force per provider and day of a year, with the utilization on that day."""
+    return bud.budget_history(read_table(spark, tables_dir, "budget_records"), met.daily_totals(_ledger(spark, tables_dir)), year)
+
+
 # --- headline metrics --------------------------------------------------------
 
 def period_totals(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -508,15 +515,40 @@ def fastly_usage_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                       rows_after=lt.read_ledger(spark, path).count())
 
 
+def _feeds(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [feed(spark, tables_dir) for feed in (_gcp_feed, _aws_feed, _do_feed, _ibm_feed, _fastly_feed)]
+
+
 def ledger_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole ledger from every provider feed."""
     path = f"{work_dir(spark, 'backfill')}/ledger"
-    rf.backfill_ledger(path, [_gcp_feed(spark, tables_dir), _aws_feed(spark, tables_dir), _do_feed(spark, tables_dir),
-                              _ibm_feed(spark, tables_dir), _fastly_feed(spark, tables_dir)])
+    rf.backfill_ledger(path, _feeds(spark, tables_dir))
     led_rows = lt.read_ledger(spark, path)
     return led_rows.withColumn("amount", led_rows["amount"].cast("double"))
 
 
+def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored ledger differs from all provider feeds, by month and service."""
+    stored = _ledger(spark, tables_dir).where(F.col("provider").isin("gcp", "aws", "digitalocean", "fastly", *feeds.IBM_PROVIDERS))
+    return audits.reconcile_ledger(stored, rf.union_feeds(_feeds(spark, tables_dir)))
+
+
+def late_charge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month's cloud cost was known at its end, a month later, and in the end."""
+    return audits.late_charges(_gcp_export(spark, tables_dir), _aws_items(spark, tables_dir))
+
+
+def cost_change_drivers(spark: SparkSession, tables_dir: str, old_month: str = "2026-04", new_month: str = "2026-05") -> DataFrame:
+    """How far usage and price explain the change of cost between two months, per project and SKU."""
+    return audits.cost_change_drivers(_gcp_export(spark, tables_dir), old_month, new_month)
+
+
+def label_value_breakdown(spark: SparkSession, tables_dir: str, labels: str = "team", system: str = "team",
+                          project: str = "owner-team") -> DataFrame:
+    """Daily cost per value of a label key, as each label source attributes it; the key may differ by source."""
+    return audits.label_value_breakdown(_gcp_export(spark, tables_dir), {"labels": labels, "system": system, "project": project})
+
+
 def refresh_ledger(spark: SparkSession, tables_dir: str, ledger_path: str, today: str, work: str) -> None:
     """Recompute every provider's recent window from its feed and merge it into the ledger."""
     start, end = rf.refresh_window(today)
@@ -681,21 +713,33 @@ def rollup_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("file_id", "date", "service", "amount", "currency", "line_count")
 
 
-def ingest_drop_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import every landed file, in landing order, into the ledger table; returns the ledger.
+def ingest_drop_folder(spark: SparkSession, tables_dir: str, landing_root: str, out_dir: str | None = None, by_landing: bool = False,
+                       max_files: int | None = None) -> DataFrame:
+    """Stream the CSV files below ``landing_root`` into the ledger table, in landing order; returns the ledger.
 
     A file that cannot be imported stops the import. It is logged and listed
-    in the folder ``failed``; the files before it stay merged.
+    in the folder ``failed``; the files before it stay merged. Run again on
+    the same ``out_dir``, the job takes only files that are new.
     """
     work = out_dir or work_dir(spark, "ingest")
     path = _ledger_table(spark, tables_dir, work)
+    drop.start_drop_folder_stream(spark, landing_root, work, f"{work}/checkpoint", by_landing=by_landing, max_files=max_files).awaitTermination()
     try:
-        drop.ingest_into_table(spark, _landed(spark, tables_dir), path, work)
+        drop.merge_files(spark, path, work)
     except drop.ImportFailed as stopped:
         _log.warning("%s", stopped)
     return lt.read_ledger(spark, path)
 
 
+def manual_csv_import(spark: SparkSession, tables_dir: str, folder: str = "gcp", period: str | None = "2026-05", currency: str = "EUR",
+                      out_dir: str | None = None) -> DataFrame:
+    """Import one folder's landed files by hand, with a month for undated lines and a currency; returns the ledger."""
+    work = out_dir or work_dir(spark, "manual-import")
+    path = _ledger_table(spark, tables_dir, work)
+    mi.import_by_hand(spark, _landed(spark, tables_dir).where(F.col("folder") == folder), path, work, period, currency)
+    return lt.read_ledger(spark, path)
+
+
 # --- JSON documents and the export stream ------------------------------------------------------
 
 def spend_json_io(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

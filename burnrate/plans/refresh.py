@@ -84,9 +84,14 @@ def refresh_window(today: str) -> tuple[str, str]:
     return prev.isoformat(), (t + timedelta(days=1)).isoformat()
 
 
-def backfill_ledger(ledger_path: str, feeds: Sequence[DataFrame]) -> None:
-    """Rebuild the whole ledger from the provider feeds; it counts once it is completely written."""
+def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
+    """The ledger rows of all feeds."""
     rows = as_ledger(feeds[0])
     for f in feeds[1:]:
         rows = rows.unionByName(as_ledger(f))
-    lt.write_ledger(rows, ledger_path)
+    return rows
+
+
+def backfill_ledger(ledger_path: str, feeds: Sequence[DataFrame]) -> None:
+    """Rebuild the whole ledger from the provider feeds; it counts once it is completely written."""
+    lt.write_ledger(union_feeds(feeds), ledger_path)

@@ -240,6 +240,10 @@ def import_rows(rows: DataFrame) -> DataFrame:
     return plain.unionByName(rolled)
 
 
+#: What identifies a landed file; files are imported in the order of these columns.
+LANDING = ["landed_at", "folder", "file_name", "file_id"]
+
+
 def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files under ``<root>/<folder>/*.csv`` (suffix in any case) as numbered lines.
 
@@ -248,18 +252,20 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     file id a hash of its path and that time.
     """
     files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.[cC][sS][vV]").load(root)
-             .select("value", F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_modification_time").alias("landed_at")))
-    return landed_lines(files)
-
-
-def landed_lines(files: DataFrame) -> DataFrame:
-    """``value, path, landed_at`` (one row per file) to numbered lines."""
-    parts = F.split(F.col("path"), "/")
-    return (files.select(
-        F.xxhash64("path", "landed_at").alias("file_id"),
-        F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name"),
-        "landed_at", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"))
-        .select("file_id", "folder", "file_name", "landed_at", (F.col("pos") + 1).cast("int").alias("line_no"),
-                "line"))
+             .option("pathGlobFilter", "*.[cC][sS][vV]").load(root))
+    return numbered_lines(named_files(files))
+
+
+def named_files(files: DataFrame) -> DataFrame:
+    """Whole files (``value``) read from per-provider folders, with the columns of ``LANDING`` from their path and time."""
+    path, landed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    parts = F.split(path, "/")
+    return files.select("value", landed_at.alias("landed_at"), F.element_at(parts, -2).alias("folder"),
+                        F.element_at(parts, -1).alias("file_name"), F.xxhash64(path, landed_at).alias("file_id"))
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Whole files (``value``) to numbered lines."""
+    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
+    return (files.select(*LANDING, F.posexplode(lines).alias("pos", "line"))
+            .select("file_id", "folder", "file_name", "landed_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))

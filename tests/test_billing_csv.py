@@ -119,11 +119,11 @@ def test_drop_folder_stream_imports_each_file_once(spark, scratch):
     ledger = f"{scratch}/ledger"
     lt.write_ledger(spark.range(0).selectExpr("'aws' provider", "cast(null as date) date", "'' service",
                                               "cast(0 as decimal(28,9)) amount", "'USD' currency"), ledger)
-    q = drop.start_drop_folder_stream(spark, landing, ledger, f"{scratch}/work", f"{scratch}/ckpt")
+    q = drop.start_drop_folder_stream(spark, landing, f"{scratch}/work", f"{scratch}/ckpt", ledger)
     q.awaitTermination()
     with open(f"{landing}/aws/a-2.csv", "w") as f:
         f.write("date,cost,service\n2026-01-01,6,EC2\n")
-    q = drop.start_drop_folder_stream(spark, landing, ledger, f"{scratch}/work", f"{scratch}/ckpt")
+    q = drop.start_drop_folder_stream(spark, landing, f"{scratch}/work", f"{scratch}/ckpt", ledger)
     q.awaitTermination()
     got = sorted((str(r.date), r.service, float(r.amount)) for r in lt.read_ledger(spark, ledger).collect())
     assert got == [("2026-01-01", "EC2", 6.0), ("2026-01-02", "S3", 1.5)]
