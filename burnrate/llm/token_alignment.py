@@ -91,27 +91,45 @@ class TokenizerPair:
         return ids, a_ends, spans[:, 0], b_ends
 
 
-class _Words:
-    """What a task knows about the words it has met; a word's place leads to its groups, links and figures."""
+class _Words(dict):
+    """The words a task has met, each with its place, which leads to its groups, links and figures.
+
+    Looking up a word that is new gives it the next place; ``learn`` then
+    encodes all new ones.
+    """
 
     def __init__(self, pair: TokenizerPair):
+        super().__init__()
         self.pair = pair
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.clear()
+        self.new: list[str] = []
         self.broken: set[int] = set()
         self.groups: list[str] = []
         self.links, self.upto = array("Q"), array("q", [0, 0, 0])
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode words not met before; those that begin and end with a visible character together."""
-        words = [w for w in dict.fromkeys(words) if w not in self.places]
-        joined = [w for w in words if self.pair.by_word and w and not w[0].isspace() and not w[-1].isspace()]
-        for word in set(words).difference(joined):
-            self._encode([word])
-        for at in range(0, len(joined), TOGETHER):
-            self._encode(joined[at:at + TOGETHER])
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.new.append(word)
+        return place
+
+    def learn(self) -> None:
+        """Encode the new words; those that begin and end with a visible character together."""
+        joined: list[str] = []
+        for word in self.new:
+            apart = not self.pair.by_word or not word or word[0].isspace() or word[-1].isspace()
+            if joined and (apart or len(joined) == TOGETHER):
+                self._encode(joined)
+                joined = []
+            if apart:
+                self._encode([word])
+            else:
+                joined.append(word)
+        if joined:
+            self._encode(joined)
+        self.new = []
 
     def _encode(self, words: Sequence[str]) -> None:
         found = self.pair.encode(" ".join(words))
@@ -119,10 +137,8 @@ class _Words:
             self._encode(words[:len(words) // 2])
             self._encode(words[len(words) // 2:])
             return
-        place = len(self.groups)
-        self.places.update(zip(words, range(place, place + len(words))))
         if found is None:
-            self.broken.add(place)
+            self.broken.add(len(self.groups))
             self.groups.append("")
             self.upto.extend(self.upto[-3:])
             return
@@ -159,18 +175,16 @@ def _segments(text: str, by_word: bool) -> Iterator[list[str]]:
 
 
 def _placed(texts: Sequence[str | None], words: _Words) -> list[np.ndarray]:
-    """Each text as places of its words; empty if it has no tokens. A long text is taken by segments."""
-    none = np.zeros(0, dtype=np.int64)
-    parts = [(i, part) for i, t in enumerate(texts) if t for part in _segments(t, words.pair.by_word)] if len(texts) > 1 else (
-        (0, part) for part in _segments(texts[0] or "", words.pair.by_word) if texts[0])
-    if len(texts) > 1:
-        words.learn(chain.from_iterable(part for _, part in parts))
-    found: list[list[np.ndarray]] = [[] for _ in texts]
-    for i, part in parts:
-        if len(texts) == 1:
-            words.learn(part)
-        found[i].append(np.fromiter(map(words.places.__getitem__, part), np.int64, len(part)))
-    placed = [np.concatenate(f) if f else none for f in found]
+    """Each text as places of its words; empty if it has no tokens."""
+    none, placed = np.zeros(0, dtype=np.int64), []
+    for text in texts:
+        parts = [none]
+        for part in _segments(text, words.pair.by_word) if text else ():
+            parts.append(np.fromiter(map(words.__getitem__, part), np.int64, len(part)))
+            if len(words.new) > SEGMENT:
+                words.learn()
+        placed.append(np.concatenate(parts))
+    words.learn()
     return [none if words.broken and not words.broken.isdisjoint(p.tolist()) else p for p in placed]
 
 
@@ -187,7 +201,7 @@ def _encoded(docs: DataFrame, paths: tuple[str, str], with_groups: bool) -> Data
         words = _Words(TokenizerPair(*paths))
         for batch in batches:
             for at, to, _, _ in slices(batch.column("text")):
-                if len(words.places) > REMEMBERED or not words.pair.by_word:
+                if len(words) > REMEMBERED or not words.pair.by_word:
                     words.forget()
                 texts = _placed(batch.column("text").slice(at, to - at).to_pylist(), words)
                 upto = np.array(words.upto).reshape(-1, 3)

@@ -79,8 +79,9 @@ def test_long_texts_in_segments_and_forgetting(pair, monkeypatch):
     words = ta._Words(pair)
     parts = list(ta._segments(text, True))
     assert len(parts) > 5 and " ".join(w for p in parts for w in p) == text
-    words.learn(w for p in parts for w in p)
-    assert "".join(words.groups[words.places[w]] for p in parts for w in p) == _aligned(text, pair)[2] + ";"
+    places = [words[w] for p in parts for w in p]
+    words.learn()
+    assert "".join(words.groups[p] for p in places) == _aligned(text, pair)[2] + ";"
     places = ta._placed([text], ta._Words(pair))
     assert [len(p) for p in places] == [sum(map(len, parts))]
 
@@ -90,8 +91,9 @@ def test_vocabularies_with_tokens_across_cuts_take_whole_texts(pair):
     pair.by_word, kept = False, pair.by_word
     try:
         assert list(ta._segments("a b", False)) == [["a b"]]
-        words.learn(["a b", "c"])
-        assert words.groups[words.places["a b"]] == _aligned("a b", pair)[2] + ";"
+        place = words["a b"]
+        words.learn()
+        assert words.groups[place] == _aligned("a b", pair)[2] + ";"
     finally:
         pair.by_word = kept
 
