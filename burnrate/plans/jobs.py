@@ -740,6 +740,11 @@ def manual_csv_import(spark: SparkSession, tables_dir: str, folder: str = "gcp",
     return lt.read_ledger(spark, path)
 
 
+def import_usage_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Daily spend per service of one Azure usage export, however large the file."""
+    return mi.daily_spend_of_large_file(spark, path, "azure", _run_dir(spark, out_dir, "usage-export"))
+
+
 # --- JSON documents and the export stream ------------------------------------------------------
 
 def spend_json_io(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

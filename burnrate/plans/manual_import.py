@@ -1,4 +1,4 @@
-"""Import of one provider's billing files by hand, with a count of what each file changed."""
+"""Imports by hand: one provider's billing files with a count of what each changed, and single files of any size."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from burnrate.plans import ledger_table as lt
 from burnrate.plans import refresh as rf
 from burnrate.sources import billing_csv as csv
+from burnrate.sources.large_csv import read_records
 
 _KEY = ["provider", "date", "service"]
 
@@ -52,3 +53,22 @@ def import_by_hand(spark: SparkSession, lines: DataFrame, ledger_path: str, work
     last = rows.groupBy(*_KEY).agg(F.max_by("v", "position").alias("v")).select(*_KEY, "v.*")
     if not last.isEmpty():
         rf.upsert_rows(spark, ledger_path, last, work)
+
+
+def daily_spend_of_large_file(spark: SparkSession, path: str, folder: str, work: str, currency: str = "USD",
+                              profiles: Mapping[str, dict] = csv.PROFILES) -> DataFrame:
+    """Spend per day and service of one CSV file that many tasks read, with the number of records behind each sum.
+
+    ``folder`` names the file's import profile. Records without a readable
+    amount are left out and listed in the folder ``rejected_records`` with
+    the line they start on. A file without the needed columns, or with a
+    date that cannot be read, raises a ``ValueError``.
+    """
+    records = rf.stage_any(spark, read_records(spark, path, folder), work, "records")
+    parsed = rf.stage_any(spark, csv.parsed_lines(records, None, profiles, currency), work, "parsed")
+    parsed.where("amount is null").select("line_no", "amount_text").write.parquet(f"{work}/rejected_records")
+    verdicts = csv.file_verdicts(parsed, csv.header_bindings(records, profiles))
+    if not verdicts.where("not imports").isEmpty():
+        raise ValueError(f"{path} lacks a date or amount column, or holds a date that cannot be read")
+    return csv.rollup_daily_service(csv.lines_of_importing_files(parsed, verdicts)).select(
+        "provider", "date", "service", "amount", "currency", F.col("line_count").alias("records"))

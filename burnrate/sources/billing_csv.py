@@ -63,15 +63,16 @@ PROFILES = {
 ROLES = ["date", "amount", "service", "currency"]
 
 # One CSV field after a leading comma: a quoted field (doubled quotes
-# escape) or an unquoted run without commas.
-_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+# escape, spaces may lead) or an unquoted run without commas.
+_FIELD = r',([ \t]*"[^"]*(?:""[^"]*)*"|[^,]*)'
+_QUOTED = r'(?s)^[ \t]*"(.*)"$'
 
 
 def csv_cells(line: Column) -> Column:
     """Split one CSV record into its unquoted cells."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda c: F.when(
-        c.rlike(r'^".*"$'), F.regexp_replace(c.substr(F.lit(2), F.length(c) - 2), '""', '"')).otherwise(c))
+        c.rlike(_QUOTED), F.replace(F.regexp_extract(c, _QUOTED, 1), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
 def _normalize_header(cell: Column) -> Column:
