@@ -23,11 +23,6 @@ def trim_all(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
 
 
-def blank_to_null(col: Column) -> Column:
-    t = trim_all(col)
-    return F.when(t == "", None).otherwise(t)
-
-
 def text_amount(col: Column) -> Column:
     """Parse a money cell into ``decimal(28,9)``; null when it is not a number.
 

@@ -25,17 +25,6 @@ MONTHLY_BILLED = ["digitalocean", "ibm-power", "ibm-z"]
 # Providers billed per day.
 DAILY_BILLED = [p for p in PROVIDERS if p not in MONTHLY_BILLED]
 
-# Default import profile of each drop-folder name; other folders have none.
-DEFAULT_PROFILE = {"gcp": "gcp", "aws": "aws", "azure": "azure", "digitalocean": "digitalocean"}
-
-
-def is_known_provider(col: Column) -> Column:
-    return col.isin(PROVIDERS)
-
-
-def is_monthly_billed(col: Column) -> Column:
-    return col.isin(MONTHLY_BILLED)
-
 
 def provider_order(col: Column) -> Column:
     """1-based report position of a provider id, null for unknown ids."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnrate.functions.columns import MONEY, SUM_MONEY, loose_number, trim_all, utc_date, utc_midnight
+from burnrate.functions.columns import MONEY, loose_number, trim_all, utc_date, utc_midnight
 
 # --- AWS cost responses ---------------------------------------------------------
 
@@ -170,8 +170,3 @@ def fastly_daily_usage(stats: DataFrame, start: str | None = None, end: str | No
     g = rows.groupBy("date").agg((F.sum("bandwidth") / BYTES_PER_GB).alias("amount"))
     return g.select(F.lit("fastly").alias("provider"), "date", F.lit("").alias("service"), "amount",
                     F.lit("GB").alias("currency"))
-
-
-def exact(df: DataFrame) -> DataFrame:
-    """Ledger rows with the amount as an exact decimal."""
-    return df.withColumn("amount", F.col("amount").cast(SUM_MONEY))

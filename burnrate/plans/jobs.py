@@ -761,8 +761,8 @@ def gcp_export_stream_spend(spark: SparkSession, tables_dir: str, out_dir: str |
     source = _gcp_export(spark, tables_dir)
     table = f"{work}/daily"
     gstream.init_daily_table(spark, table)
-    # The pattern fits a table of one file as well as a folder of part files.
-    query = gstream.start_export_stream(spark, f"{tables_dir.rstrip('/')}/gcp_billing_export*.parquet", source.schema,
+    # A file stream needs a pattern; this one fits only the table itself, be it one file or a folder of part files.
+    query = gstream.start_export_stream(spark, f"{tables_dir.rstrip('/')}/gcp_billing_export[.]parquet", source.schema,
                                         table, f"{work}/checkpoint", work,
                                         max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()

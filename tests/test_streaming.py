@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from burnrate.operators import gcp_export as gcp
+from burnrate.plans import jobs
 from burnrate.streaming import gcp_export_stream as gs
 from test_gcp_aws import EXPORT_SCHEMA, _row
 
@@ -40,3 +41,9 @@ def test_export_stream_matches_batch_and_survives_restart(spark, scratch):
     expected = {(str(r.date), r.service): r.amount for r in gcp.gcp_daily_spend(first.unionByName(late)).collect()}
     assert got == pytest.approx(expected)
     assert got == pytest.approx({("2026-07-01", "Compute"): 22.5, ("2026-06-01", "Compute"): 3.0})
+
+
+def test_export_stream_job_reads_only_its_own_table(spark, scratch):
+    for name, cost in (("gcp_billing_export", 5.0), ("gcp_billing_export_old", 70.0)):
+        spark.createDataFrame([_row(datetime(2026, 7, 1, 12), cost)], EXPORT_SCHEMA).write.parquet(f"{scratch}/tables/{name}.parquet")
+    assert [r.amount for r in jobs.gcp_export_stream_spend(spark, f"{scratch}/tables", f"{scratch}/out").collect()] == [5.0]
