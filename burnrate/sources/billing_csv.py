@@ -3,9 +3,9 @@
 Input is landed CSV lines: ``file_id, folder, file_name, landed_at,
 line_no, line`` with line 1 the header (``read_landed_files`` produces
 this from real files). Every step is column expressions plus two small
-per-file tables (header bindings and file verdicts) joined back on
-``file_id``, so files are parsed in parallel and a large file is never
-handled by one task. Headers are bound per file, never per batch, so
+per-file tables (header bindings and file verdicts) broadcast to the lines,
+so files are parsed in parallel and a large file is never handled by one
+task. Headers are bound per file, never per batch, so
 files with reordered columns cannot be misaligned.
 """
 
@@ -150,7 +150,7 @@ def parsed_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[
     period_start = f"{period}-01" if period else None
     bindings = header_bindings(lines, profiles)
     data = lines.filter(F.col("line_no") > 1).select("file_id", "line_no", F.col("line"))
-    x = (data.join(bindings, "file_id")
+    x = (data.join(F.broadcast(bindings), "file_id")
          .withColumn("cells", csv_cells(F.col("line")))
          .filter(~F.forall(F.col("cells"), lambda c: trim_all(c) == "")))
     x = x.select(
@@ -202,20 +202,27 @@ def spend_lines(lines: DataFrame, period: str | None = None, profiles: Mapping[s
 
 
 def lines_of_importing_files(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    good = parsed.join(verdicts.filter(F.col("imports")), "file_id", "left_semi")
+    good = parsed.join(F.broadcast(verdicts.filter(F.col("imports"))), "file_id", "left_semi")
     return good.filter(F.col("amount").isNotNull()).select(
         "file_id", "line_no", "provider", "rollup", "date", "service", "amount", "currency")
 
 
 def rollup_daily_service(rows: DataFrame) -> DataFrame:
-    """Sum one file's rows by (date, service); currency of the group's first line."""
-    g = rows.groupBy("file_id", "date", "service").agg(
+    """Sum one file's rows by (date, service); currency of the group's first line.
+
+    Picking a text per group sorts its input, so rows are first summed per
+    currency, which needs no sort, and the first currency is picked from these sums.
+    """
+    sums = rows.groupBy("file_id", "provider", "date", "service", "currency").agg(
         F.sum(F.col("amount").cast(SUM_MONEY)).alias("amount"),
+        F.min("line_no").alias("line_no"),
+        F.count(F.lit(1)).alias("line_count"))
+    return sums.groupBy("file_id", "date", "service").agg(
+        F.sum("amount").alias("amount"),
         F.min_by("currency", "line_no").alias("currency"),
         F.min("line_no").alias("line_no"),
-        F.count(F.lit(1)).alias("line_count"),
+        F.sum("line_count").alias("line_count"),
         F.first("provider").alias("provider"))
-    return g
 
 
 def import_billing_csv(lines: DataFrame, period: str | None = None,

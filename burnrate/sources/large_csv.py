@@ -69,7 +69,7 @@ def read_records(spark: SparkSession, path: str, folder: str) -> DataFrame:
                        F.col("_metadata.file_block_start").alias("split"), F.regexp_replace("value", r"\r$", "").alias("value"))
     lines = text.mapInArrow(_count_within_splits, _LINE_SCHEMA)
     start = F.when(F.col("inside"), F.col("start_inside")).otherwise(F.col("start_outside"))
-    placed = lines.join(_split_positions(lines), _SPLIT).select(
+    placed = lines.join(F.broadcast(_split_positions(lines)), _SPLIT).select(
         "file_id", F.when(start >= 0, F.col("first_line") + start).otherwise(F.col("open_start")).alias("start"),
         F.struct((F.col("first_line") + F.col("line")).alias("line"), "value").alias("part"))
     parts = F.array_sort(F.collect_list("part"))

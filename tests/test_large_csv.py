@@ -9,8 +9,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from burnrate.plans.manual_import import daily_spend_of_large_file
+from burnrate.sources import billing_csv
 from burnrate.sources.billing_csv import csv_cells
 from burnrate.sources.large_csv import read_records
 
@@ -60,3 +62,24 @@ def test_file_with_an_unreadable_date_is_refused(spark, scratch):
         file.write("Date,ServiceName,Cost\nsoon,VM,1\n")
     with pytest.raises(ValueError, match="date"):
         daily_spend_of_large_file(spark, f"{scratch}/export.csv", "azure", f"{scratch}/work")
+
+
+def test_lines_of_one_file_stay_spread_and_are_summed_unsorted(spark, scratch):
+    line = F.when(F.col("id") == 1, "Date,ServiceName,Cost").otherwise("1/2/2026,VM,1")
+    spark.range(1, 801, numPartitions=8).select(F.lit(7).cast("long").alias("file_id"), F.lit("azure").alias("folder"),
+                                                F.col("id").alias("line_no"), line.alias("line")).write.parquet(f"{scratch}/lines")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        lines = spark.read.parquet(f"{scratch}/lines")
+        parsed = billing_csv.parsed_lines(lines)
+        spend = billing_csv.lines_of_importing_files(parsed, billing_csv.file_verdicts(parsed, billing_csv.header_bindings(lines)))
+        assert [rows.select(F.spark_partition_id()).distinct().count() for rows in (parsed, spend)] == [8, 8]
+        spend.write.parquet(f"{scratch}/spend")
+        sums = billing_csv.rollup_daily_service(spark.read.parquet(f"{scratch}/spend"))
+        steps = [step for step in sums._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in step or "Sort [" in step]
+        assert "HashAggregate(" in steps[-1]
+        assert [(r.amount, r.line_count) for r in sums.collect()] == [(799, 799)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
